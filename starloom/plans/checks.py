@@ -145,14 +145,16 @@ def check_domains(wide_tables: Mapping[str, DataFrame]) -> DataFrame:
     return out.where(F.col("violations") > 0)
 
 
-def foreign_key_orphans(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+def foreign_key_orphans(
+    fact: DataFrame, dims: Mapping[str, DataFrame], keys=FACT_FOREIGN_KEYS
+) -> DataFrame:
     """Non-NULL fact key values with no row in their dimension, with the lines carrying them.
 
     Each key is first reduced to its distinct values with their line counts
     (a map-side combined aggregate), so the anti join sees one row per value.
     """
     frames = []
-    for fk, (dim, dim_key) in FACT_FOREIGN_KEYS.items():
+    for fk, (dim, dim_key) in keys.items():
         values = (fact.where(F.col(fk).isNotNull())
                   .groupBy(F.col(fk).cast("long").alias("key_value"))
                   .agg(F.count(F.lit(1)).alias("line_count")))
@@ -264,3 +266,28 @@ def multiset_difference_counts(
             "rows_first": a, "rows_second": b,
             "only_first": a.exceptAll(b), "only_second": b.exceptAll(a)}))
     return _union(rows)
+
+
+def check_schema(
+    spark: SparkSession,
+    sources: Mapping[str, DataFrame | None],
+    warehouse: Mapping[str, DataFrame | None],
+    extracts: Mapping[str, DataFrame | None],
+) -> DataFrame:
+    """Schema problems of the source tables, warehouse tables and the product extract.
+
+    Sources and warehouse tables may carry extra columns; the product extract
+    must have exactly its seven columns.
+    """
+    from starloom.plans.extracts import PRODUCT_EXTRACT_SCHEMA
+    from starloom.schemas import SOURCE_SCHEMAS
+
+    expected = {**SOURCE_SCHEMAS, **WAREHOUSE_SCHEMAS,
+                "extract_product_rows": PRODUCT_EXTRACT_SCHEMA}
+    objects = {**sources, **warehouse, **extracts}
+    return schema_problems(spark, objects, expected, exact={"extract_product_rows"})
+
+
+def new_row_sync(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of the rebuilt table missing from the previous build (multiset difference)."""
+    return after.exceptAll(before)

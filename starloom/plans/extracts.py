@@ -15,10 +15,15 @@ from starloom.sources.tables import SourceTables
 # Card type of an order without a card, or whose card has no type.
 NO_CARD = "None"
 
-PRODUCT_EXTRACT_COLUMNS = (
-    "product_id", "product_number", "product_name", "product_subcategory_id",
-    "subcategory_name", "product_category_id", "category_name",
-)
+PRODUCT_EXTRACT_SCHEMA = T.StructType([
+    T.StructField(n, t, True) for n, t in [
+        ("product_id", T.LongType()), ("product_number", T.StringType()),
+        ("product_name", T.StringType()), ("product_subcategory_id", T.LongType()),
+        ("subcategory_name", T.StringType()), ("product_category_id", T.LongType()),
+        ("category_name", T.StringType()),
+    ]
+])
+PRODUCT_EXTRACT_COLUMNS = tuple(PRODUCT_EXTRACT_SCHEMA.fieldNames())
 
 ORDER_LINE_EXTRACT_SCHEMA = T.StructType([
     T.StructField(n, t, True) for n, t in [

@@ -247,3 +247,144 @@ def check_rerun_stable(spark, folder):
     names = list(W.WAREHOUSE_TABLES)
     return C.multiset_difference_counts(
         {t: first.read(t) for t in names}, {t: second.read(t) for t in names})
+
+
+def check_schema(spark, folder):
+    from pyspark.errors import AnalysisException
+
+    from starloom.schemas import SOURCE_TABLES
+
+    found = {}
+    for name in SOURCE_TABLES:
+        try:
+            found[name] = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+        except AnalysisException:
+            found[name] = None
+    src = SourceTables({n: df for n, df in found.items() if df is not None})
+    complete = all(df is not None for df in found.values())
+    built = ({t: df for t, df in warehouse(spark, folder).items() if t in W.WAREHOUSE_TABLES}
+             if complete else {})
+    extracts = {"extract_product_rows": E.extract_product_rows(src)} if complete else {}
+    return C.check_schema(spark, found, built, extracts)
+
+
+def cascade_reload(spark, folder):
+    """Reloads dim_product after a full refresh; the fact is emptied."""
+    src = source(spark, folder)
+    store = fresh_store(spark, "cascade")
+    W.warehouse_refresh(src, store)
+    return W.cascade_reload(src, store, "dim_product")
+
+
+def refresh_single_table(spark, folder):
+    """Rebuilds dim_geography, and with it dim_customer and the fact, after a full refresh."""
+    src = source(spark, folder)
+    store = fresh_store(spark, "single")
+    W.warehouse_refresh(src, store)
+    return W.refresh_single_table(src, store, "dim_geography")
+
+
+def export_tables_csv(spark, folder):
+    from starloom.plans.serving import export_tables_csv as export
+
+    tables = warehouse(spark, folder)
+    out = shared_folder(spark, f"starloom/export-{new_run_id()}")
+    return export({t: tables[t] for t in W.WAREHOUSE_TABLES}, out)
+
+
+def stage_fact_extract_json(spark, folder):
+    from starloom.sources.staging import stage_json
+
+    out = shared_folder(spark, f"starloom/staging-{new_run_id()}/fact_extract")
+    extract = E.extract_online_order_lines(source(spark, folder))
+    return stage_json(extract, out, E.ORDER_LINE_EXTRACT_SCHEMA)
+
+
+AD_HOC_QUERY = """
+SELECT p.category_name, count(*) AS lines, sum(f.quantity * f.transaction_price) AS revenue,
+       min(h.order_date) AS first_order
+FROM fact_online_sales f
+JOIN dim_product p ON f.product_key = p.product_key
+JOIN order_header h ON h.sales_order_number = f.order_key
+GROUP BY p.category_name
+ORDER BY revenue DESC, p.category_name
+"""
+
+
+def ad_hoc_sql_json(spark, folder):
+    """A read-only query over source and warehouse views, one JSON object per row."""
+    from starloom.plans.serving import register_views, sql_to_json
+
+    src = source(spark, folder)
+    tables = W.build_warehouse(src)
+    register_views(dict(src))
+    register_views({t: tables[t] for t in W.WAREHOUSE_TABLES})
+    return sql_to_json(spark, AD_HOC_QUERY)
+
+
+def insert_select_product(spark, folder):
+    from starloom.plans.serving import create_tables, insert_select_product as refill
+    from starloom.plans.serving import register_views
+
+    src = source(spark, folder)
+    register_views({"product": src["product"], "product_subcategory": src["product_subcategory"]})
+    run = new_run_id().replace("-", "_")
+    location = shared_folder(spark, f"starloom/tables-{run}")
+    create_tables(spark, location, prefix=f"t{run}_")
+    return refill(spark, f"t{run}_dim_product")
+
+
+def snapshot_source_tables(spark, folder):
+    from starloom.sources.snapshot import new_snapshot_id, write_snapshot
+
+    root = shared_folder(spark, "starloom/snapshots")
+    counts = write_snapshot(spark, source(spark, folder), root, new_snapshot_id())
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count long")
+
+
+def incremental_fact_merge(spark, folder):
+    """Merges orders changed in the last 90 days of modifications into the earlier fact."""
+    import datetime as dt
+
+    from starloom.plans.incremental import incremental_fact_merge as merge
+
+    src = source(spark, folder)
+    latest = src["order_header"].agg({"modified_date": "max"}).first()[0]
+    watermark = latest - dt.timedelta(days=90)
+    return merge(src, fresh_store(spark, "incremental"), watermark)
+
+
+def _streamed(spark, folder):
+    from starloom.streaming.fact_stream import FactStream, table_file_pattern
+
+    stream = FactStream(spark, source(spark, folder),
+                        shared_folder(spark, f"starloom/stream-{new_run_id()}"), buckets=16)
+    stream.run_available(table_file_pattern(folder, "order_header"),
+                         table_file_pattern(folder, "order_detail"))
+    return stream
+
+
+def stream_fact_online_sales(spark, folder):
+    return _streamed(spark, folder).fact()
+
+
+def stream_daily_revenue(spark, folder):
+    return _streamed(spark, folder).daily_revenue()
+
+
+def customer_segments_kmeans(spark, folder):
+    from starloom.plans.modeling import customer_segments_kmeans as segments
+
+    return segments(warehouse(spark, folder))
+
+
+def product_recommendations(spark, folder):
+    from starloom.plans.modeling import product_recommendations as recommend
+
+    return recommend(warehouse(spark, folder))
+
+
+def monthly_revenue_forecast(spark, folder):
+    from starloom.plans.modeling import monthly_revenue_forecast as forecast
+
+    return forecast(warehouse(spark, folder))
