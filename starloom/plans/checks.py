@@ -173,26 +173,27 @@ def warehouse_gate(tables: Mapping[str, DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     problems = []
     empty = check_not_empty(tables).where(~F.col("passed")).select(
-        "table_name", F.lit("empty table").alias("problem"), F.lit(1).cast("long").alias("count"))
+        "table_name", F.lit("empty table").alias("problem"),
+        F.lit(1).cast("long").alias("violations"))
     problems.append(empty)
     for table, key in WAREHOUSE_KEYS.items():
         if table in tables:
             pk = primary_key_violations(tables[table], table, key)
             problems.append(pk.groupBy("table_name").agg(
                 F.lit("null or repeated key").alias("problem"),
-                F.count(F.lit(1)).alias("count")))
+                F.count(F.lit(1)).alias("violations")))
     required = check_required_columns(tables).where(F.col("violations") > 0).select(
         "table_name", F.concat(F.lit("required "), "column_name").alias("problem"),
-        F.col("violations").alias("count"))
+        "violations")
     problems.append(required)
     if "fact_online_sales" in tables:
         orphans = foreign_key_orphans(tables["fact_online_sales"], tables).groupBy(
-            "fk_column").agg(F.sum("line_count").alias("count"))
+            "fk_column").agg(F.sum("line_count").alias("violations"))
         problems.append(orphans.select(
             F.lit("fact_online_sales").alias("table_name"),
-            F.concat(F.lit("orphan "), "fk_column").alias("problem"), "count"))
+            F.concat(F.lit("orphan "), "fk_column").alias("problem"), "violations"))
     if not problems:
-        return _empty(spark, "table_name string, problem string, count long")
+        return _empty(spark, "table_name string, problem string, violations long")
     return _union(problems)
 
 

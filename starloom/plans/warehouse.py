@@ -68,7 +68,7 @@ class WarehouseCheckError(RuntimeError):
     def __init__(self, problems: list):
         self.problems = problems
         super().__init__("warehouse checks failed: " + "; ".join(
-            f"{p.table_name}: {p.problem} ({p.count})" for p in problems))
+            f"{p.table_name}: {p.problem} ({p.violations})" for p in problems))
 
 
 def dependants(table: str) -> list[str]:

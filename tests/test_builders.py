@@ -46,8 +46,12 @@ def reference_snapshot(spark):
                       standard_cost=D("60"), list_price=D(1), modified_date=T0,
                       sell_start_date=T0, make_flag=True, finished_goods_flag=True,
                       safety_stock_level=1)],
-        sales_customer=[dict(customer_id=11000, account_number="A", email_promotion=0,
-                             modified_date=T0)],
+        sales_customer=[dict(customer_id=11000, person_id=5, account_number="A",
+                             email_promotion=0, modified_date=T0)],
+        address=[dict(address_id=1, business_entity_id=5, address_type_id=2, city="Seattle",
+                      state_province_id=79)],
+        state_province=[dict(state_province_id=79, state_province_code="WA",
+                             country_region_code="US", territory_id=1)],
         sales_territory=[dict(territory_id=1, name=" Northwest ", country_region_code="US",
                               group_name="g", sales_ytd=D(0), modified_date=T0)],
         country_region=[dict(country_region_code="US", name="United States", modified_date=T0)],
