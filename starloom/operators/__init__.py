@@ -3,15 +3,17 @@
 from starloom.operators.allocation import allocate_proportionally, group_total
 from starloom.operators.dedupe import exact_distinct, key_conflicts
 from starloom.operators.joins import (
-    decode_map, default_member_lookup, effective_value, left_join_chain,
+    decode_map, default_member_lookup, effective_dated_join, effective_value, left_join_chain,
     normalized_lookup, top1_join, top1_per_key,
 )
-from starloom.operators.keys import dense_key, line_number, surrogate_key
+from starloom.operators.keys import (
+    dense_key, grouped_surrogate_key, line_number, surrogate_key,
+)
 from starloom.operators.sets import add_default_member, missing_keys
 
 __all__ = [
     "add_default_member", "allocate_proportionally", "decode_map",
-    "default_member_lookup", "dense_key", "effective_value", "exact_distinct",
-    "group_total", "key_conflicts", "left_join_chain", "line_number", "missing_keys",
+    "default_member_lookup", "dense_key", "effective_dated_join", "effective_value", "exact_distinct",
+    "group_total", "grouped_surrogate_key", "key_conflicts", "left_join_chain", "line_number", "missing_keys",
     "normalized_lookup", "surrogate_key", "top1_join", "top1_per_key",
 ]

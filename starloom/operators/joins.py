@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.predicates import valid_at
@@ -79,25 +79,58 @@ def effective_value(
 
     A history row is valid when the instant lies in [start, end], both ends
     inclusive, a NULL end being open. Among valid rows the latest start wins,
-    then the higher value. Returns one row per distinct probe, with NULL when
-    no period covers it. The join keeps key equality, so it plans as a hash or
-    sort-merge join on the key with the range as a filter, never a nested loop.
-    Probes are deduplicated first: many rows share a (key, instant) pair.
+    then the higher value; NULL when no period covers the probe. The join
+    keeps key equality, so it plans as a hash or sort-merge join on the key
+    with the range as a filter, never a nested loop.
     """
     pairs = probes.select(key_col, instant_col).distinct()
-    hist = history.select(
-        F.col(key_col).alias("_h_key"), F.col(start_col).alias("_h_start"),
-        F.col(end_col).alias("_h_end"), F.col(value_col).alias("_h_value"),
-    )
+    hist = _history(history, key_col, start_col, end_col, value_col)
     cond = (pairs[key_col] == hist["_h_key"]) & valid_at(
-        pairs[instant_col], hist["_h_start"], hist["_h_end"]
-    )
-    matched = (
-        pairs.join(hist, cond, "inner")
-        .groupBy(key_col, instant_col)
-        .agg(F.max(F.struct("_h_start", "_h_value"))["_h_value"].alias(out_col))
-    )
-    return pairs.join(matched, [key_col, instant_col], "left")
+        pairs[instant_col], hist["_h_start"], hist["_h_end"])
+    return (pairs.join(hist, cond, "left")
+            .groupBy(key_col, instant_col)
+            .agg(F.max(F.struct("_h_start", "_h_value"))["_h_value"].alias(out_col)))
+
+
+def _history(history: DataFrame, key_col: str, start_col: str, end_col: str,
+             value_col: str) -> DataFrame:
+    return history.select(
+        F.col(key_col).alias("_h_key"), F.col(start_col).alias("_h_start"),
+        F.col(end_col).alias("_h_end"), F.col(value_col).alias("_h_value"))
+
+
+def effective_dated_join(
+    rows: DataFrame,
+    history: DataFrame,
+    row_cols: Sequence[str],
+    partition_cols: Sequence[str],
+    key_col: str,
+    instant_col: str,
+    start_col: str,
+    end_col: str,
+    value_col: str,
+    out_col: str,
+) -> DataFrame:
+    """Attach to each row the history value valid at its instant, or NULL.
+
+    Same rule as :func:`effective_value`. Each row meets its valid periods
+    (a handful per key) and keeps the best one with a window over
+    ``row_cols``, which must identify a row. ``partition_cols``, a prefix of
+    ``row_cols`` the rows are already hash-partitioned by (such as the order
+    id after the order join), lets the window reuse that partitioning
+    instead of shuffling again.
+    """
+    hist = _history(history, key_col, start_col, end_col, value_col)
+    cond = (rows[key_col] == hist["_h_key"]) & valid_at(
+        rows[instant_col], hist["_h_start"], hist["_h_end"])
+    joined = rows.join(hist, cond, "left")
+    ident = list(dict.fromkeys([*partition_cols, *row_cols]))
+    best = Window.partitionBy(*ident).orderBy(
+        F.col("_h_start").desc_nulls_last(), F.col("_h_value").desc_nulls_last())
+    return (joined.withColumn("_h_rank", F.row_number().over(best))
+            .where(F.col("_h_rank") == 1)
+            .withColumnRenamed("_h_value", out_col)
+            .drop("_h_key", "_h_start", "_h_end", "_h_rank"))
 
 
 def normalized_lookup(

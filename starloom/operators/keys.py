@@ -60,6 +60,30 @@ def surrogate_key(
     )
 
 
+def grouped_surrogate_key(df: DataFrame, order_cols: Sequence[str], key_col: str) -> DataFrame:
+    """Gap-free keys 1..n in the ascending order of ``order_cols``, numbered per group.
+
+    Rows are numbered inside groups of the first order column (for example
+    per country), and each group adds the row count of all groups before it.
+    Only the small table of group counts needs a global order; the rows of a
+    group, bounded by the natural size of the group, stay in one window
+    partition. The plan is lazy and deterministic.
+    """
+    first, rest = order_cols[0], list(order_cols[1:])
+    within = Window.partitionBy(first).orderBy(*_asc(rest))
+    numbered = df.withColumn("_grp_pos", F.row_number().over(within))
+    sizes = df.groupBy(first).agg(F.count(F.lit(1)).alias("_grp_rows"))
+    before = Window.orderBy(F.col(first).asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn(
+        "_grp_offset", F.coalesce(F.sum("_grp_rows").over(before), F.lit(0))
+    ).select(F.col(first).alias("_grp_key"), "_grp_offset")
+    joined = numbered.join(offsets, numbered[first].eqNullSafe(offsets["_grp_key"]), "left")
+    return joined.withColumn(
+        key_col, (F.col("_grp_offset") + F.col("_grp_pos")).cast("long")
+    ).drop("_grp_pos", "_grp_key", "_grp_offset")
+
+
 def dense_key(df: DataFrame, column: str, key_col: str) -> DataFrame:
     """Add one gap-free key per distinct value of ``column``, ascending, shared by its rows.
 

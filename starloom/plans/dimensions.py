@@ -17,7 +17,7 @@ from starloom.functions.dates import (
 from starloom.functions.predicates import is_true
 from starloom.functions.text import clean_text
 from starloom.operators.joins import decode_map, normalized_lookup, top1_join
-from starloom.operators.keys import dense_key, surrogate_key
+from starloom.operators.keys import dense_key, grouped_surrogate_key, surrogate_key
 from starloom.operators.sets import add_default_member
 from starloom.schemas import WAREHOUSE_SCHEMAS
 from starloom.sources.tables import SourceTables
@@ -156,13 +156,12 @@ def build_dim_geography(src: SourceTables, wide: bool = False) -> DataFrame:
 
     ``city_key`` equals ``geography_key``; ``country_key`` is the dense rank of
     the country code. Names are cleaned after numbering. Members are numbered
-    by range partitions, so a large address table never funnels into one task.
+    within each country and offset by the members of the countries before it,
+    so no step orders all members in one task.
     """
     members = geography_members(src)
-    numbered = surrogate_key(
-        members, ["country_region_code", "city", "state_province_id"], "geography_key",
-        distributed=True,
-    )
+    numbered = grouped_surrogate_key(
+        members, ["country_region_code", "city", "state_province_id"], "geography_key")
     ranked = dense_key(numbered, "country_region_code", "country_key")
     out = ranked.select(
         "geography_key",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.joins import effective_value
+from starloom.operators.joins import effective_dated_join
 from starloom.operators.keys import line_number
 from starloom.operators.allocation import group_total
 from starloom.plans.dimensions import customer_primary_address, online_headers
@@ -63,14 +63,15 @@ def online_order_headers(src: SourceTables) -> DataFrame:
     """Online order headers, repeats once, with the card type of the order's card.
 
     A missing card or a NULL type reads 'None'; an empty type stays ''.
-    Only the columns the fact needs are kept: copies of a header are equal in
-    every column, so deduplicating the projection removes exactly the copies.
+    Rows that share an order id are exact copies, so one row per order id is
+    kept; deduplicating by the key combines copies map-side and leaves the
+    headers partitioned by the order id, the key of the join with the lines.
     """
     headers = online_headers(src["order_header"]).select(
         "sales_order_id", "sales_order_number", "customer_id", "territory_id",
         "ship_method_id", "credit_card_id", "order_date", "ship_date", "freight",
         "sub_total",
-    ).distinct()
+    ).dropDuplicates(["sales_order_id"])
     cards = src["credit_card"].select(
         F.col("credit_card_id").alias("_card_id"), F.col("card_type").alias("_card_type"))
     with_card = headers.join(cards, headers["credit_card_id"] == cards["_card_id"], "left")
@@ -79,47 +80,39 @@ def online_order_headers(src: SourceTables) -> DataFrame:
     ).drop("_card_id", "_card_type")
 
 
-def effective_product_cost(src: SourceTables, probes: DataFrame) -> DataFrame:
-    """Product cost in effect at each distinct (product_id, order_date) probe.
-
-    The cost history row whose [start, end or open] holds the order date,
-    latest start first, then higher cost; else the product's standard cost;
-    else 0. One row per distinct probe.
-    """
-    history = src["product_cost_history"]
-    costed = effective_value(
-        probes, history, "product_id", "order_date", "start_date", "end_date",
-        "standard_cost", "_history_cost")
-    product = src["product"].select(
-        "product_id", F.col("standard_cost").alias("_product_cost"))
-    return costed.join(product, "product_id", "left").select(
-        "product_id", "order_date",
-        F.coalesce("_history_cost", "_product_cost", F.lit(0))
-        .cast(T.DecimalType(19, 4)).alias("product_cost"),
-    )
+LINE_COLUMNS = ("sales_order_id", "sales_order_detail_id", "product_id", "order_qty",
+                "unit_price", "unit_price_discount", "line_total")
 
 
 def online_order_lines(src: SourceTables, headers: DataFrame | None = None) -> DataFrame:
-    """Online order lines joined to their header, numbered, with order totals and cost.
-
-    Lines (repeats once) join online headers (repeats once) on the order id.
-    ``order_line_number`` ranks the detail id within the order and
-    ``order_total`` sums the order's line totals in exact decimal, NULL as 0.
-    Both windows partition by the order id, the join's own key, so they add
-    no shuffle after the join.
+    """Online order lines joined to their header, costed, numbered and totalled.
+
+    Lines (exact repeats once) join online headers on the order id. Each
+    line then meets the cost periods of its product valid at the order date
+    and keeps the best one; ``order_line_number`` ranks the detail id within
+    the order and ``order_total`` sums the order's line totals in exact
+    decimal, NULL as 0. The cost choice and both windows partition by the
+    order id, the join's own key, so after the join no step shuffles again
+    (the cost history and products are small enough to be broadcast).
     """
     if headers is None:
         headers = online_order_headers(src)
-    lines = src["order_detail"].select(
-        "sales_order_id", "sales_order_detail_id", "product_id", "order_qty",
-        "unit_price", "unit_price_discount", "line_total",
-    ).distinct()
+    lines = src["order_detail"].select(*LINE_COLUMNS).distinct()
     joined = lines.join(headers, "sales_order_id", "inner")
-    numbered = line_number(joined, ["sales_order_id"], ["sales_order_detail_id"],
+    costed = effective_dated_join(
+        joined, src["product_cost_history"], LINE_COLUMNS, ["sales_order_id"],
+        "product_id", "order_date", "start_date", "end_date", "standard_cost",
+        "_history_cost")
+    product = src["product"].select(
+        F.col("product_id").alias("_product_id"), F.col("standard_cost").alias("_product_cost"))
+    with_cost = costed.join(product, costed["product_id"] == product["_product_id"], "left")
+    with_cost = with_cost.withColumn(
+        "product_cost",
+        F.coalesce("_history_cost", "_product_cost", F.lit(0)).cast(T.DecimalType(19, 4)),
+    ).drop("_history_cost", "_product_id", "_product_cost")
+    numbered = line_number(with_cost, ["sales_order_id"], ["sales_order_detail_id"],
                            "order_line_number")
-    totalled = group_total(numbered, ["sales_order_id"], "line_total", "order_total")
-    costs = effective_product_cost(src, totalled)
-    return totalled.join(costs, ["product_id", "order_date"], "left")
+    return group_total(numbered, ["sales_order_id"], "line_total", "order_total")
 
 
 def extract_online_order_lines(src: SourceTables) -> DataFrame:
