@@ -1,23 +1,33 @@
 """CSV export of warehouse tables in the dialect of Python's csv module.
 
 Fields are comma-separated; fields holding a comma, quote or line break are
-quoted and quotes inside are doubled; lines end in CR LF; NULL and '' are
-both empty; booleans print as True and False; decimals keep their scale;
-leading and trailing spaces are kept. Rows are sorted by the table's key.
+quoted and quotes inside are doubled; lines end in CR LF while line breaks
+inside a quoted field are kept as they are; NULL and '' are both empty;
+booleans print as True and False; decimals keep their scale; dates print as
+yyyy-MM-dd; leading and trailing spaces are kept. Rows are sorted by the
+table's key.
+
+Each line is built by built-in expressions and written with the text writer,
+so the formatting runs in generated code on the executors and embedded line
+breaks survive byte for byte (Spark's CSV writer would rewrite them to the
+line separator). The header is the first line of the first part file; the
+part files, in name order, concatenate to one CSV file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {
-    "header": "true",
+LINE_END = "\r\n"
+
+READ_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "lineSep": "\r\n",
+    "lineSep": LINE_END,
+    "multiLine": "true",
     "nullValue": "",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -25,39 +35,106 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# A field is quoted when it holds the separator, the quote or a line break.
+NEEDS_QUOTES = '[,"\r\n]'
+
+
+def csv_field(value: Column) -> Column:
+    """One field: quoted and with doubled quotes when needed, NULL as ''."""
+    quoted = F.concat(F.lit('"'), F.regexp_replace(value, '"', '""'), F.lit('"'))
+    return F.coalesce(F.when(value.rlike(NEEDS_QUOTES), quoted).otherwise(value), F.lit(""))
+
+
+def field_text(df: DataFrame, field: T.StructField) -> Column:
+    """The text of a column: booleans as True/False, others as Spark casts them."""
+    col = df[field.name]
+    if isinstance(field.dataType, T.BooleanType):
+        return F.when(col, F.lit("True")).when(~col, F.lit("False"))
+    return col.cast("string")
 
-def csv_text_columns(df: DataFrame) -> DataFrame:
-    """Booleans as True/False; other columns as they are."""
-    cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, T.BooleanType):
-            cols.append(F.when(F.col(f.name), F.lit("True"))
-                        .when(~F.col(f.name), F.lit("False")).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+
+def csv_line(df: DataFrame) -> Column:
+    """Each row of ``df`` as a CSV line without its end."""
+    fields = [csv_field(field_text(df, f)) for f in df.schema.fields]
+    line = F.concat_ws(",", *fields)
+    if len(fields) == 1:
+        line = F.when(line == "", F.lit('""')).otherwise(line)
+    return line
+
+
+def header_line(columns: list[str]) -> str:
+    """The header line, quoted by the same rule as the data."""
+    def quote(name: str) -> str:
+        if any(c in name for c in ',"\r\n'):
+            return '"' + name.replace('"', '""') + '"'
+        return name
+    line = ",".join(quote(c) for c in columns)
+    return '""' if line == "" and len(columns) == 1 else line
 
 
 def export_csv(df: DataFrame, path: str, sort_cols: list[str], single_file: bool = False) -> None:
     """Write ``df`` sorted by ``sort_cols`` as CSV under ``path``, replacing it.
 
-    Without ``single_file`` the sort range-partitions the rows and each task
-    writes one part file, part files in key order. ``single_file`` funnels
-    all rows through one writer; use it only for tables of bounded size.
+    The header row sorts before every data row, so it opens the first part
+    file. Without ``single_file`` the sort range-partitions the rows and each
+    task writes one part file, part files in key order. ``single_file``
+    funnels all rows through one writer; use it only for tables of bounded
+    size.
     """
-    out = csv_text_columns(df).orderBy(*sort_cols)
+    spark = df.sparkSession
+    sort_keys = [f"_sort_{i}" for i in range(len(sort_cols))]
+    rows = df.select(F.lit(1).alias("_pos"),
+                     *[df[c].alias(k) for c, k in zip(sort_cols, sort_keys)],
+                     csv_line(df).alias("value"))
+    header = spark.createDataFrame([(header_line(df.columns),)], "value string").select(
+        F.lit(0).alias("_pos"),
+        *[F.lit(None).cast(df.schema[c].dataType).alias(k) for c, k in zip(sort_cols, sort_keys)],
+        "value")
+    ordered = header.unionByName(rows).orderBy(
+        "_pos", *[F.col(k).asc_nulls_first() for k in sort_keys])
     if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        ordered = ordered.coalesce(1)
+    ordered.select("value").write.mode("overwrite").option("lineSep", LINE_END).text(path)
+    # The text writer names its parts .txt; they are this run's own files.
+    fs, hpath = _file_system(spark, path)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for status in fs.listStatus(hpath):
+        part = status.getPath()
+        if part.getName().startswith("part-") and part.getName().endswith(".txt"):
+            fs.rename(part, new_path(part.getParent(), part.getName()[:-4] + ".csv"))
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def part_files(spark: SparkSession, path: str) -> list[str]:
+    """The part files of an export, in name order, listed through Hadoop's file system."""
+    fs, hpath = _file_system(spark, path)
+    names = [s.getPath().toString() for s in fs.listStatus(hpath)
+             if s.getPath().getName().startswith("part-")]
+    return sorted(names)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export back with the same dialect and the table's schema."""
+    """Read an export back with the same dialect and the table's schema.
+
+    Only the first part file carries the header; it is read with the header
+    option and the other parts without it.
+    """
     text_schema = T.StructType([
         T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.BooleanType)
                       else f.dataType, True) for f in schema.fields])
-    df = (spark.read.schema(text_schema).options(**CSV_OPTIONS)
-          .option("multiLine", "true").csv(path))
+    files = part_files(spark, path)
+
+    def reader(header: bool):
+        return spark.read.schema(text_schema).options(**READ_OPTIONS).option(
+            "header", str(header).lower())
+    df = reader(True).csv(files[0])
+    if len(files) > 1:
+        df = df.unionByName(reader(False).csv(files[1:]))
     cols = []
     for f in schema.fields:
         if isinstance(f.dataType, T.BooleanType):
