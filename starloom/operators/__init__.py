@@ -3,7 +3,8 @@
 from starloom.operators.allocation import allocate_proportionally, group_total
 from starloom.operators.dedupe import exact_distinct, key_conflicts
 from starloom.operators.joins import (
-    decode_map, default_member_lookup, effective_dated_join, effective_value, left_join_chain,
+    decode_map, default_member_lookup, effective_dated_join, effective_intervals, effective_value,
+    left_join_chain,
     normalized_lookup, top1_join, top1_per_key,
 )
 from starloom.operators.keys import (
@@ -13,7 +14,7 @@ from starloom.operators.sets import add_default_member, missing_keys
 
 __all__ = [
     "add_default_member", "allocate_proportionally", "decode_map",
-    "default_member_lookup", "dense_key", "effective_dated_join", "effective_value", "exact_distinct",
+    "default_member_lookup", "dense_key", "effective_dated_join", "effective_intervals", "effective_value", "exact_distinct",
     "group_total", "grouped_surrogate_key", "key_conflicts", "left_join_chain", "line_number", "missing_keys",
     "normalized_lookup", "surrogate_key", "top1_join", "top1_per_key",
 ]

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.predicates import valid_at
 from starloom.functions.text import normalize_key
 
 
@@ -65,6 +64,48 @@ def top1_join(
     return left.join(best, left[left_key] == best[right_key], "left").drop(best[right_key])
 
 
+def effective_intervals(
+    history: DataFrame,
+    key_col: str,
+    start_col: str,
+    end_col: str,
+    value_col: str,
+) -> DataFrame:
+    """The value in effect per key as disjoint intervals ``[_iv_from, _iv_until)``.
+
+    A history row is valid when the instant lies in [start, end], both ends
+    inclusive, a NULL end being open; among valid rows the latest start wins,
+    then the higher value. The boundaries of a key (its starts and the
+    instants just after its ends) cut its time line into pieces; each piece
+    keeps the winner among the rows covering it, and pieces no row covers are
+    left out. ``_iv_until`` is NULL for the open last piece. All work is on
+    the history, grouped by key, so it stays as small as the history.
+    """
+    just_after = F.expr("INTERVAL 1 MICROSECOND")
+    periods = history.select(
+        F.col(key_col).alias("_iv_key"), F.col(start_col).alias("_p_start"),
+        (F.col(end_col) + just_after).alias("_p_until"), F.col(value_col).alias("_p_value"),
+    ).where(F.col("_iv_key").isNotNull() & F.col("_p_start").isNotNull()
+            & (F.col("_p_until").isNull() | (F.col("_p_until") > F.col("_p_start"))))
+    bounds = periods.select("_iv_key", F.col("_p_start").alias("_iv_from")).unionByName(
+        periods.where(F.col("_p_until").isNotNull())
+        .select("_iv_key", F.col("_p_until").alias("_iv_from"))).distinct()
+    pieces = bounds.withColumn(
+        "_iv_until", F.lead("_iv_from").over(Window.partitionBy("_iv_key").orderBy("_iv_from")))
+    covering = pieces.join(
+        periods.withColumnRenamed("_iv_key", "_p_key"),
+        (F.col("_iv_key") == F.col("_p_key")) & (F.col("_p_start") <= F.col("_iv_from"))
+        & (F.col("_p_until").isNull() | (F.col("_iv_from") < F.col("_p_until"))),
+        "inner")
+    return covering.groupBy("_iv_key", "_iv_from", "_iv_until").agg(
+        F.max(F.struct("_p_start", "_p_value"))["_p_value"].alias("_iv_value"))
+
+
+def _in_interval(instant: Column, intervals: DataFrame) -> Column:
+    return (instant >= intervals["_iv_from"]) & (
+        intervals["_iv_until"].isNull() | (instant < intervals["_iv_until"]))
+
+
 def effective_value(
     probes: DataFrame,
     history: DataFrame,
@@ -75,35 +116,23 @@ def effective_value(
     value_col: str,
     out_col: str,
 ) -> DataFrame:
-    """The history value valid at each distinct (key, instant) probe.
+    """The history value valid at each distinct (key, instant) probe, or NULL.
 
-    A history row is valid when the instant lies in [start, end], both ends
-    inclusive, a NULL end being open. Among valid rows the latest start wins,
-    then the higher value; NULL when no period covers the probe. The join
-    keeps key equality, so it plans as a hash or sort-merge join on the key
-    with the range as a filter, never a nested loop.
+    The rule is that of :func:`effective_intervals`. Each probe meets at most
+    one interval of its key, so the join neither repeats nor drops probes.
+    The join keeps key equality, so it plans as a hash or sort-merge join on
+    the key with the range as a filter, never a nested loop.
     """
     pairs = probes.select(key_col, instant_col).distinct()
-    hist = _history(history, key_col, start_col, end_col, value_col)
-    cond = (pairs[key_col] == hist["_h_key"]) & valid_at(
-        pairs[instant_col], hist["_h_start"], hist["_h_end"])
-    return (pairs.join(hist, cond, "left")
-            .groupBy(key_col, instant_col)
-            .agg(F.max(F.struct("_h_start", "_h_value"))["_h_value"].alias(out_col)))
-
-
-def _history(history: DataFrame, key_col: str, start_col: str, end_col: str,
-             value_col: str) -> DataFrame:
-    return history.select(
-        F.col(key_col).alias("_h_key"), F.col(start_col).alias("_h_start"),
-        F.col(end_col).alias("_h_end"), F.col(value_col).alias("_h_value"))
+    iv = effective_intervals(history, key_col, start_col, end_col, value_col)
+    cond = (pairs[key_col] == iv["_iv_key"]) & _in_interval(pairs[instant_col], iv)
+    return pairs.join(iv, cond, "left").select(
+        key_col, instant_col, F.col("_iv_value").alias(out_col))
 
 
 def effective_dated_join(
     rows: DataFrame,
     history: DataFrame,
-    row_cols: Sequence[str],
-    partition_cols: Sequence[str],
     key_col: str,
     instant_col: str,
     start_col: str,
@@ -113,24 +142,16 @@ def effective_dated_join(
 ) -> DataFrame:
     """Attach to each row the history value valid at its instant, or NULL.
 
-    Same rule as :func:`effective_value`. Each row meets its valid periods
-    (a handful per key) and keeps the best one with a window over
-    ``row_cols``, which must identify a row. ``partition_cols``, a prefix of
-    ``row_cols`` the rows are already hash-partitioned by (such as the order
-    id after the order join), lets the window reuse that partitioning
-    instead of shuffling again.
+    Same rule as :func:`effective_value`. A row meets at most one interval,
+    so rows are neither repeated nor dropped and no window is needed to pick
+    a winner; the rows keep their partitioning when the intervals, which
+    grow with the history and not with the rows, are broadcast.
     """
-    hist = _history(history, key_col, start_col, end_col, value_col)
-    cond = (rows[key_col] == hist["_h_key"]) & valid_at(
-        rows[instant_col], hist["_h_start"], hist["_h_end"])
-    joined = rows.join(hist, cond, "left")
-    ident = list(dict.fromkeys([*partition_cols, *row_cols]))
-    best = Window.partitionBy(*ident).orderBy(
-        F.col("_h_start").desc_nulls_last(), F.col("_h_value").desc_nulls_last())
-    return (joined.withColumn("_h_rank", F.row_number().over(best))
-            .where(F.col("_h_rank") == 1)
-            .withColumnRenamed("_h_value", out_col)
-            .drop("_h_key", "_h_start", "_h_end", "_h_rank"))
+    iv = effective_intervals(history, key_col, start_col, end_col, value_col)
+    cond = (rows[key_col] == iv["_iv_key"]) & _in_interval(rows[instant_col], iv)
+    return (rows.join(iv, cond, "left")
+            .withColumnRenamed("_iv_value", out_col)
+            .drop("_iv_key", "_iv_from", "_iv_until"))
 
 
 def normalized_lookup(

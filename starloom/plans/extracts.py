@@ -88,21 +88,21 @@ def online_order_lines(src: SourceTables, headers: DataFrame | None = None) -> D
     """Online order lines joined to their header, costed, numbered and totalled.
 
     Lines (exact repeats once) join online headers on the order id. Each
-    line then meets the cost periods of its product valid at the order date
-    and keeps the best one; ``order_line_number`` ranks the detail id within
-    the order and ``order_total`` sums the order's line totals in exact
-    decimal, NULL as 0. The cost choice and both windows partition by the
-    order id, the join's own key, so after the join no step shuffles again
-    (the cost history and products are small enough to be broadcast).
+    line then meets the one cost interval of its product that holds the order
+    date; ``order_line_number`` ranks the detail id within the order and
+    ``order_total`` sums the order's line totals in exact decimal, NULL as 0.
+    Both windows partition by the order id, the join's own key, and share one
+    sort, so after the join no step shuffles the lines again when the cost
+    intervals and products, which grow with the catalog, fit Spark's
+    broadcast threshold.
     """
     if headers is None:
         headers = online_order_headers(src)
     lines = src["order_detail"].select(*LINE_COLUMNS).distinct()
     joined = lines.join(headers, "sales_order_id", "inner")
     costed = effective_dated_join(
-        joined, src["product_cost_history"], LINE_COLUMNS, ["sales_order_id"],
-        "product_id", "order_date", "start_date", "end_date", "standard_cost",
-        "_history_cost")
+        joined, src["product_cost_history"], "product_id", "order_date", "start_date",
+        "end_date", "standard_cost", "_history_cost")
     product = src["product"].select(
         F.col("product_id").alias("_product_id"), F.col("standard_cost").alias("_product_cost"))
     with_cost = costed.join(product, costed["product_id"] == product["_product_id"], "left")

@@ -4,8 +4,8 @@ import random
 from pyspark.sql import functions as F
 
 from starloom.operators import (
-    allocate_proportionally, default_member_lookup, dense_key, effective_value,
-    normalized_lookup, surrogate_key, top1_join,
+    allocate_proportionally, default_member_lookup, dense_key, effective_dated_join,
+    effective_value, normalized_lookup, surrogate_key, top1_join,
 )
 
 
@@ -44,6 +44,39 @@ def test_effective_value_bounds_overlap_gap_and_open_end(spark):
     assert got[(3, t(2020, 1, 1))] is None
 
 
+def _brute_effective(hist, key, at):
+    valid = [(s, v) for k, s, e, v in hist
+             if k == key and at is not None and s is not None and s <= at
+             and (e is None or at <= e)]
+    if not valid:
+        return None
+    best_start = max(s for s, _ in valid)
+    values = [v for s, v in valid if s == best_start]
+    non_null = [v for v in values if v is not None]
+    return max(non_null) if non_null else None
+
+
+def test_effective_dated_join_matches_brute_force(spark):
+    t = dt.datetime
+    rng = random.Random(7)
+    days = [t(2020, 1, 1) + dt.timedelta(days=d) for d in range(0, 40, 3)]
+    hist = []
+    for _ in range(60):
+        s = rng.choice(days + [None])
+        e = rng.choice(days + [None])
+        hist.append((rng.randint(1, 4), s, e, rng.choice([None, 1.0, 2.0, 3.0, 4.0])))
+    micro = dt.timedelta(microseconds=1)
+    instants = days + [d + micro for d in days] + [d - micro for d in days] + [None]
+    rows = [(i, rng.randint(0, 5), rng.choice(instants)) for i in range(400)]
+    hist_df = spark.createDataFrame(hist, "pid long, s timestamp_ntz, e timestamp_ntz, v double")
+    rows_df = spark.createDataFrame(rows, "rid long, pid long, at timestamp_ntz")
+    out = effective_dated_join(rows_df, hist_df, "pid", "at", "s", "e", "v", "cost").collect()
+    assert sorted(r.rid for r in out) == [r[0] for r in rows]
+    got = {r.rid: r.cost for r in out}
+    for rid, pid, at in rows:
+        assert got[rid] == _brute_effective(hist, pid, at), (rid, pid, at)
+
+
 def test_normalized_lookup(spark):
     dim = spark.createDataFrame(
         [(1, "Seattle", "US"), (2, "Seattle", "US"), (3, "Paris", "FR"), (4, "", "US")],
