@@ -130,6 +130,12 @@ def effective_value(
         key_col, instant_col, F.col("_iv_value").alias(out_col))
 
 
+# History rows up to which the intervals built from them are broadcast: a key
+# has fewer pieces than twice its rows, so this bounds the broadcast at about
+# half a million small rows.
+BROADCAST_HISTORY_ROWS = 250_000
+
+
 def effective_dated_join(
     rows: DataFrame,
     history: DataFrame,
@@ -139,15 +145,19 @@ def effective_dated_join(
     end_col: str,
     value_col: str,
     out_col: str,
+    broadcast_history_rows: int = BROADCAST_HISTORY_ROWS,
 ) -> DataFrame:
     """Attach to each row the history value valid at its instant, or NULL.
 
     Same rule as :func:`effective_value`. A row meets at most one interval,
     so rows are neither repeated nor dropped and no window is needed to pick
-    a winner; the rows keep their partitioning when the intervals, which
-    grow with the history and not with the rows, are broadcast.
+    a winner. The history is counted first: within ``broadcast_history_rows``
+    the intervals are broadcast and the rows keep their partitioning; beyond
+    it the join shuffles both sides on the key.
     """
     iv = effective_intervals(history, key_col, start_col, end_col, value_col)
+    if history.count() <= broadcast_history_rows:
+        iv = F.broadcast(iv)
     cond = (rows[key_col] == iv["_iv_key"]) & _in_interval(rows[instant_col], iv)
     return (rows.join(iv, cond, "left")
             .withColumnRenamed("_iv_value", out_col)
