@@ -98,7 +98,9 @@ def online_order_lines(src: SourceTables, headers: DataFrame | None = None) -> D
     """
     if headers is None:
         headers = online_order_headers(src)
-    lines = src["order_detail"].select(*LINE_COLUMNS).distinct()
+    # Hash-partitioning by the order id first lets the repeat removal (whose
+    # keys include it) and the join with the headers share one shuffle.
+    lines = src["order_detail"].select(*LINE_COLUMNS).repartition("sales_order_id").distinct()
     joined = lines.join(headers, "sales_order_id", "inner")
     costed = effective_dated_join(
         joined, src["product_cost_history"], "product_id", "order_date", "start_date",
