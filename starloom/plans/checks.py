@@ -150,18 +150,24 @@ def foreign_key_orphans(
 ) -> DataFrame:
     """Non-NULL fact key values with no row in their dimension, with the lines carrying them.
 
-    Each key is first reduced to its distinct values with their line counts
-    (a map-side combined aggregate), so the anti join sees one row per value.
+    One pass over the fact: each line yields one (column, value) pair per
+    key, and a single map-side combined aggregate reduces them to distinct
+    values with their line counts, so the anti join against the dimension
+    keys sees one row per value and the fact is computed once, not per key.
     """
-    frames = []
-    for fk, (dim, dim_key) in keys.items():
-        values = (fact.where(F.col(fk).isNotNull())
-                  .groupBy(F.col(fk).cast("long").alias("key_value"))
-                  .agg(F.count(F.lit(1)).alias("line_count")))
-        keys = dims[dim].select(F.col(dim_key).cast("long").alias("key_value"))
-        frames.append(values.join(keys, "key_value", "left_anti")
-                      .select(F.lit(fk).alias("fk_column"), "key_value", "line_count"))
-    return _union(frames)
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(fk).alias("fk_column"), F.col(fk).cast("long").alias("key_value"))
+        for fk in keys]))
+    values = (fact.select(pairs.alias("_fk")).select("_fk.*")
+              .where(F.col("key_value").isNotNull())
+              .groupBy("fk_column", "key_value")
+              .agg(F.count(F.lit(1)).alias("line_count")))
+    known = _union([
+        dims[dim].select(F.lit(fk).alias("fk_column"),
+                         F.col(dim_key).cast("long").alias("key_value"))
+        for fk, (dim, dim_key) in keys.items()])
+    return values.join(known, ["fk_column", "key_value"], "left_anti").select(
+        "fk_column", "key_value", "line_count")
 
 
 def warehouse_gate(tables: Mapping[str, DataFrame]) -> DataFrame:
