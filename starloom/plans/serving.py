@@ -107,10 +107,15 @@ def sql_to_json(spark: SparkSession, sql: str) -> DataFrame:
 
 def export_tables_csv(
     tables: Mapping[str, DataFrame], folder: str, only: str | None = None,
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> DataFrame:
     """Export each warehouse table (or the named one) to ``<folder>/<table>.csv``.
 
+    Each table is written by many tasks as key-ordered part files under that
+    path; in name order they concatenate to the table's CSV file, header
+    first. ``single_file`` writes one part through one task instead, for
+    tables known to be small.
+
     Returns one row per table with the number of data lines read back from
     the export in the same dialect, and the written path.
     """

@@ -42,6 +42,29 @@ def test_csv_export_matches_python_csv_bytes(spark, scratch):
         (3, "  padded ", "line\nbreak", None, None)]
 
 
+def test_csv_export_in_parts_concatenates_to_one_file(spark, scratch):
+    rows = [(k, f"v{k}" if k % 7 else None, "x,y" if k % 5 == 0 else "plain", k % 2 == 0,
+             D(k) / 4) for k in range(200, 0, -1)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    path = f"{scratch}/parts.csv"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        export_csv(df, path, ["k"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted(glob.glob(f"{path}/part-*.csv"))
+    assert len(files) > 1
+    text = ""
+    for name in files:
+        with open(name, newline="", encoding="utf-8") as f:
+            text += f.read()
+    expected = sorted(((k, a, b, flag, amount.quantize(D("0.01")))
+                       for k, a, b, flag, amount in rows))
+    assert text == python_csv(expected, df.columns)
+    back = read_csv_export(spark, path, df.schema).collect()
+    assert sorted(map(tuple, back)) == [(k, a, b, flag, amt) for k, a, b, flag, amt in expected]
+
+
 def test_json_staging_round_trip(spark, scratch):
     rows = [("x", dt.datetime(2022, 1, 2, 3, 4, 5, 123456), D("1.2300"), None),
             ("", None, None, 7), ("x", dt.datetime(2022, 1, 2, 3, 4, 5, 123456), D("1.2300"), None)]
