@@ -447,6 +447,9 @@ def basket_product_pairs(tables: Mapping[str, DataFrame], top: int = 100) -> Dat
     Pairs come from a self-join of the distinct (order, product) rows on the
     order, so each order contributes its own pairs only; their counts are
     combined map-side and the top pairs are taken with a distributed top-k.
+    An order with k distinct products yields k(k-1)/2 pairs, k bounded by the
+    catalog; when one order's rows swamp a partition of the sort-merge join,
+    adaptive execution splits that partition across tasks (skew join).
     """
     items = _fact(tables).select("order_key", "product_key").distinct()
     a = items.select("order_key", F.col("product_key").alias("product_a"))
