@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import line_runs, packing, simhash, token_columns
+from starloom.llm import licenses, line_runs, packing, repeats, simhash, token_columns, toxicity
 from starloom.llm.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -23,6 +23,11 @@ def tokenizer_file(name: str = WORD_TOKENIZER) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _listed(labels: Column) -> Column:
+    """Distinct labels, sorted and joined by commas."""
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+
 def pack_training_windows(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces placed in windows of 2048 tokens, with a checksum each."""
     pieces = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file())
@@ -53,3 +58,38 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                          "component_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document; a third of the documents, by a hash of the id, is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    scored = toxicity.score_documents(docs, toxicity.train_on_labels(docs, labels))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices of each document, with the place of the first and last phrase."""
+    found = licenses.find_licenses(read_table(spark, folder, "documents"))
+    total = F.aggregate(F.transform("places", lambda p: p.n), F.lit(0).cast("long"), lambda a, b: a + b)
+    base = F.transform("places", lambda p: p.label)
+    every = F.concat(base, F.transform("notices", lambda n: n.label))
+    return found.select(
+        "doc_id", "n_words", total.alias("n_base"),
+        F.array_min(F.transform("places", lambda p: p["first"])).alias("first_word"),
+        F.array_max(F.transform("places", lambda p: p["last"])).alias("last_word"),
+        _listed(base).alias("base_labels"), _listed(every).alias("labels"),
+        F.when(total > 0, 1.0).otherwise(F.coalesce(
+            F.array_max(F.transform("notices", lambda n: n.share)), F.lit(0.0))).alias("score"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from each document as repeated passages, with a digest of the rest."""
+    rest = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    lengths = F.transform("removed", lambda r: r.end - r.start)
+    return rest.select(
+        "doc_id", "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2(F.col("kept"), 256).alias("kept_sha256"))
