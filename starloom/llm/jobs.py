@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import licenses, line_runs, packing, repeats, simhash, token_columns, toxicity
+from starloom.llm import (
+    licenses, line_runs, neighbours, packing, repeats, simhash, token_columns, toxicity,
+    weighted_fingerprints)
 from starloom.llm.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -93,3 +95,16 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes",
         F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2(F.col("kept"), 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def fingerprints_after_edit(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted fingerprints of each document and of a copy whose last third is replaced."""
+    compared = weighted_fingerprints.compare_with_next(read_table(spark, folder, "documents"))
+    return compared.select("doc_id", "n_chars", F.sha2(F.col("edited"), 256).alias("edited_sha256"),
+                           "fingerprint", "edited_fingerprint", "near_edited", "near_next")
