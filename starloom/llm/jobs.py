@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
-    licenses, line_runs, neighbours, packing, repeats, simhash, token_columns, toxicity,
+    licenses, line_runs, neighbours, packing, personal_data, repeats, simhash, token_columns, toxicity,
     weighted_fingerprints)
 from starloom.llm.tables import read_table
 
@@ -30,6 +30,15 @@ def _listed(labels: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
 
+def _of_kind(kind: str):
+    return lambda span: span.kind == kind
+
+
+def _written(spans: str) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
 def pack_training_windows(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces placed in windows of 2048 tokens, with a checksum each."""
     pieces = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file())
@@ -108,3 +117,13 @@ def fingerprints_after_edit(spark: SparkSession, folder: str) -> DataFrame:
     compared = weighted_fingerprints.compare_with_next(read_table(spark, folder, "documents"))
     return compared.select("doc_id", "n_chars", F.sha2(F.col("edited"), 256).alias("edited_sha256"),
                            "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of each document: counts by kind, a digest of the pattern spans, and all spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.train_on_documents(docs))
+    counts = [F.size(F.filter("base_spans", _of_kind(kind))).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_written("base_spans"), 256).alias("base_sha256"),
+                        _written("spans").alias("spans"))
