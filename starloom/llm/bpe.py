@@ -219,37 +219,30 @@ class Encoder:
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         new = [w for w in words if w not in self.words]
-        pieces: list[bytes] = []
+        plain = unicodedata.normalize("NFC", "\n".join(new))
+        plain = plain.lower() if "Σ" not in plain else "".join(c.lower() for c in plain)
+        pieces: list[str] = []
         owner: list[int] = []
-        for i, word in enumerate(new):
-            plain = word if word.isascii() else unicodedata.normalize("NFC", word)
-            plain = plain.lower() if "Σ" not in plain else "".join(c.lower() for c in plain)
-            if plain.isalpha():
-                pieces.append(plain.encode())
+        for i, word in enumerate(plain.split("\n") if new else ()):
+            if word.isalpha():
+                pieces.append(word)
                 owner.append(i)
             else:
-                found = self.v.pieces.findall(plain)
-                pieces += [p.encode() for p in found]
+                found = self.v.pieces.findall(word)
+                pieces += found
                 owner += [i] * len(found)
         ids = [b""] * len(new)
-        for i, tokens in zip(owner, self._pieces(pieces)):
+        for i, tokens in zip(owner, self._pieces("\n".join(pieces).encode().split(b"\n"))):
             ids[i] += tokens
         self.words.update(zip(new, ids))
 
     def _pieces(self, pieces: list[bytes]) -> list[bytes]:
         out = [b""] * len(pieces)
-        by_size: dict[int, list[int]] = {}
-        for i, piece in enumerate(pieces):
-            by_size.setdefault(len(piece), []).append(i)
-        short: list[tuple[int, list[int]]] = []
-        for size, at in by_size.items():
-            if size > LONGEST_BATCHED:
-                for i in at:
-                    out[i] = np.fromiter(self.transducer.encode(pieces[i]), "<u4").tobytes()
-            else:
-                short.append((size, at))
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        for i in np.flatnonzero(sizes > LONGEST_BATCHED):
+            out[i] = np.fromiter(self.transducer.encode(pieces[i]), "<u4").tobytes()
         for low in range(0, LONGEST_BATCHED, 4):  # a batch of words of similar length
-            group = [i for s, at in short if low < s <= low + 4 for i in at]
+            group = np.flatnonzero((low < sizes) & (sizes <= low + 4)).tolist()
             if group:
                 for i, tokens in zip(group, self._batch([pieces[i] for i in group], low + 4)):
                     out[i] = tokens
@@ -266,8 +259,7 @@ class Encoder:
         """The merge list on many short words at once; each round joins one pair of each word."""
         n = len(words)
         sizes = np.fromiter(map(len, words), np.int64, n)
-        data = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8)
-        data = data.reshape(n, width)
+        data = np.array(words, f"S{width}").view(np.uint8).reshape(n, width)
         tokens = self.v.inner[data]
         row = np.arange(n)
         tokens[row, sizes - 1] = self.v.last[data[row, sizes - 1]]
