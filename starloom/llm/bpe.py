@@ -27,7 +27,7 @@ import regex
 
 NONE = np.int32(2**31 - 1)
 LONGEST_BATCHED = 48          #: longer words go through the transducer
-REMEMBERED_WORDS = 500_000    #: the word table is emptied at this size
+REMEMBERED_WORDS = 300_000    #: the word table is emptied at this size
 BLOCK_CHARACTERS = 2_000_000  #: texts are encoded together up to this size
 
 #: White space of the tokenizer's patterns that str.split() would cut differently.

@@ -12,6 +12,14 @@ from starloom.llm.bpe import Decoder, encoder_of
 from starloom.llm.tables import texts
 
 PIECE = 65_536  #: tokens decoded at a time
+ROWS = 500      #: documents that a worker holds in both forms
+
+
+def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches."""
+    for b in batches:
+        for at in range(0, b.num_rows, ROWS):
+            yield b.slice(at, ROWS)
 
 
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -21,7 +29,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(content)
-        for b in batches:
+        for b in few_rows(batches):
             tokens = list(encoder.encode(t.as_py() for t in b.column(1)))
             ends = np.cumsum([0, *(len(t) // 4 for t in tokens)]).astype(np.int32)
             flat = np.frombuffer(b"".join(tokens), "<i4")
@@ -39,7 +47,7 @@ def decode_ids(tokens: DataFrame, tokenizer: str) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(encoder_of(content).v)
-        for b in batches:
+        for b in few_rows(batches):
             out = []
             for ids in b.column(1):
                 values = ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32)
