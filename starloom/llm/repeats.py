@@ -7,10 +7,11 @@ inside it, the 20-byte piece with the smallest hash, leftmost of equals. Equal s
 have equal anchors at equal places, and about forty neighbouring strings share one:
 
 1. anchors that occur once are dropped, and with them all text that has no repeat;
-2. for the others, the text around the anchor is cut out; equal surroundings are one
-   row with their first place, whatever the number of copies;
-3. surroundings of an anchor are gone through in order of that place, and each
-   100-byte string in them is looked up among those before it;
+2. for the others, the text around the anchor is hashed; equal surroundings are one row
+   with their first place, whatever the number of copies;
+3. only where an anchor has differing surroundings is their text cut out. They are gone
+   through in order of their places, and each 100-byte string in them is looked up
+   among those before it;
 4. every document learns which of its strings start earlier, and loses their bytes.
 
 Strings are compared by 64-bit hashes within the rows of one anchor.
@@ -172,6 +173,16 @@ def _cut_out(length: int):
     return kept
 
 
+def _pieces_at(whole: DataFrame, places: DataFrame, length: int) -> DataFrame:
+    """The bytes around each anchor of a document's ``places``."""
+    data = F.col("text").cast("binary")
+    return (whole.join(places, whole.doc_id.eqNullSafe(places.of_doc))
+            .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(
+                p.anchor.alias("anchor"), p["at"].alias("at"), p.strings.alias("strings"),
+                F.substring(data, p["at"] + 1, p.strings + (length - 1)).alias("around")))).alias("p"))
+            .select("doc_id", "p.*"))
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE) -> DataFrame:
     """Each text, as UTF-8 bytes, without the bytes of strings that start earlier.
 
@@ -187,18 +198,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE) ->
     places = (anchors.join(repeated, "anchor")
               .groupBy(F.col("doc_id").alias("of_doc"))
               .agg(F.collect_list(F.struct("anchor", "at", "strings")).alias("places")))
-    data = F.col("text").cast("binary")
-    around = (whole.join(places, whole.doc_id.eqNullSafe(places.of_doc))
-              .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(
-                  p.anchor.alias("anchor"), p["at"].alias("at"), p.strings.alias("strings"),
-                  F.substring(data, p["at"] + 1, p.strings + (length - 1)).alias("around")))).alias("p"))
-              .select("doc_id", "p.*")
-              .withColumn("around_hash", F.xxhash64("around")))
+    around = (_pieces_at(whole, places, length)
+              .select("doc_id", "anchor", "at", "strings", F.xxhash64("around").alias("around_hash")))
     place = F.struct("doc_id", "at")
     distinct = (around.groupBy("anchor", "around_hash")
-                .agg(F.min(place).alias("first"), F.first("around").alias("around")))
-    earlier = (distinct.select("anchor", "around_hash", "around", "first")
-               .repartition("anchor").sortWithinPartitions("anchor", "first")
+                .agg(F.min(place).alias("first"), F.max("strings").alias("strings")))
+    several = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    differing = (distinct.join(several, "anchor")
+                 .groupBy(F.col("first.doc_id").alias("of_doc"))
+                 .agg(F.collect_list(F.struct("anchor", "first.at", "strings")).alias("places")))
+    earlier = (_pieces_at(whole, differing, length)
+               .select("anchor", F.xxhash64("around").alias("around_hash"), "around", "doc_id", "at")
+               .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "at")
                .mapInArrow(_look_up(length), "anchor long, around_hash long, `from` int, `to` int")
                .groupBy("anchor", "around_hash")
                .agg(F.collect_list(F.struct("from", "to")).alias("runs")))
