@@ -7,12 +7,9 @@ inside it, the 20-byte piece with the smallest hash, leftmost of equals. Equal s
 have equal anchors at equal places, and about forty neighbouring strings share one:
 
 1. anchors that occur once are dropped, and with them all text that has no repeat;
-2. for the others, the text around the anchor is hashed; equal surroundings are one row
-   with their first place, whatever the number of copies;
-3. only where an anchor has differing surroundings is their text cut out. They are gone
-   through in order of their places, and each 100-byte string in them is looked up
-   among those before it;
-4. every document learns which of its strings start earlier, and loses their bytes.
+2. for the others, the text around the anchor is cut out and sorted by anchor and place;
+   each 100-byte string in it is looked up among those before it;
+3. every document learns which of its strings start earlier, and loses their bytes.
 
 Strings are compared by 64-bit hashes within the rows of one anchor.
 """
@@ -24,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +77,7 @@ def anchors_of(data: np.ndarray, length: int, piece: int) -> tuple[np.ndarray, n
             least = np.minimum(least[:-rest], least[rest:])
         least = (least & place).astype(np.int64)[:SEGMENT - length]
         starts = np.flatnonzero(np.diff(least, prepend=-1))
-        hashes.append(full[least[starts]])
+        hashes.append(full[least[starts]] >> np.uint64(16))  # 48 bits are enough to tell anchors apart
         firsts.append(starts + at)
         counts.append(np.diff(starts, append=len(least)))
     if not hashes:
@@ -109,45 +107,52 @@ def _find_anchors(length: int, piece: int):
     return found
 
 
+def _new_rows(b: pa.RecordBatch, before: list | None) -> pa.RecordBatch:
+    """The batch without rows that equal the one before them, which come from repeated documents."""
+    equal = np.ones(b.num_rows, bool)
+    for column in b.columns:
+        this, last = column.slice(1), column.slice(0, b.num_rows - 1)
+        same = pc.or_(pc.fill_null(pc.equal(this, last), False), pc.and_(pc.is_null(this), pc.is_null(last)))
+        equal[1:] &= same.to_numpy(zero_copy_only=False)
+    equal[0] = before == b.slice(0, 1).to_pylist()
+    return b.filter(pa.array(~equal))
+
+
 def _look_up(length: int):
-    """Runs of strings in each surrounding that also start earlier.
+    """Runs of strings around each anchor that also start earlier.
 
-    Rows come sorted by anchor and first place; only the strings of the anchor at hand are
-    remembered from one batch to the next.
+    Rows come sorted by anchor, document and place; only the distinct strings of the anchor at
+    hand are remembered from one batch to the next, not its rows.
     """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, known = None, np.zeros(0, np.uint64)
-        for b in batches:
-            anchor = b.column(0).to_numpy()
-            around = b.column(2)
-            if not len(anchor):
+        last, known, before = None, np.zeros(0, np.uint64), None
+        for whole in batches:
+            if not whole.num_rows:
                 continue
-            strings = [np.frombuffer(a.as_buffer(), np.uint8) for a in around]
+            b, before = _new_rows(whole, before), whole.slice(whole.num_rows - 1).to_pylist()
+            if not b.num_rows:
+                continue
+            anchor = b.column(0).to_numpy()
+            strings = [np.frombuffer(a.as_buffer(), np.uint8) for a in b.column(3)]
             sizes = np.array([len(s) - length + 1 for s in strings])
+            ends = np.cumsum(sizes)
             hashes = np.concatenate([rolling_hashes(s, length) for s in strings])
             flags = np.ones(len(hashes), bool)
             flags[np.unique(hashes, return_index=True)[1]] = False
-            ends = np.cumsum(sizes)
-            if last == anchor[0]:
-                same = ends[np.searchsorted(anchor != last, True) - 1] if (anchor != last).any() else ends[-1]
+            going_on = int((anchor == last).sum()) if last is not None else 0
+            if going_on:  # the anchor of the last batch comes first in this one
+                same = ends[going_on - 1]
                 flags[:same] |= np.isin(hashes[:same], known)
-            else:
-                known = np.zeros(0, np.uint64)
             if last != anchor[-1]:
-                known = np.zeros(0, np.uint64)
-            last = anchor[-1]
-            begin = np.flatnonzero(anchor == last)[0]
-            own = slice(ends[begin] - sizes[begin], None)
-            known = np.concatenate([known, hashes[own][~flags[own]]])
-            row = np.repeat(np.arange(len(anchor)), sizes)
-            separate = np.insert(flags, ends[:-1], False)  # so that no run spans two rows
-            start, end = runs_of(separate)
-            owner = np.insert(row, ends[:-1], -1)[start]
-            offset = (ends - sizes)[owner] + owner
+                last, known = anchor[-1], np.zeros(0, np.uint64)
+            own = ends[-1] - sizes[anchor == last].sum()
+            known = np.concatenate([known, hashes[own:][~flags[own:]]])
+            start, end = runs_of(np.insert(flags, ends[:-1], False))  # no run spans two rows
+            owner = np.insert(np.repeat(np.arange(len(anchor)), sizes), ends[:-1], -1)[start]
+            offset = (ends - sizes)[owner] + owner - b.column(2).to_numpy()[owner]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor[owner]), b.column(1).take(pa.array(owner)),
-                 pa.array((start - offset).astype(np.int32)), pa.array((end - offset).astype(np.int32))],
-                names=["anchor", "around_hash", "from", "to"])
+                [b.column(1).take(pa.array(owner)), pa.array((start - offset).astype(np.int32)),
+                 pa.array((end - offset).astype(np.int32))], names=["of_doc", "from", "to"])
     return found
 
 
@@ -178,9 +183,9 @@ def _pieces_at(whole: DataFrame, places: DataFrame, length: int) -> DataFrame:
     data = F.col("text").cast("binary")
     return (whole.join(places, whole.doc_id.eqNullSafe(places.of_doc))
             .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(
-                p.anchor.alias("anchor"), p["at"].alias("at"), p.strings.alias("strings"),
+                p.anchor.alias("anchor"), p["at"].alias("at"),
                 F.substring(data, p["at"] + 1, p.strings + (length - 1)).alias("around")))).alias("p"))
-            .select("doc_id", "p.*"))
+            .select("p.anchor", "doc_id", "p.at", "p.around"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE) -> DataFrame:
@@ -193,36 +198,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE) ->
     """
     whole = texts(docs)
     anchors = whole.mapInArrow(_find_anchors(length, piece),
-                               "anchor long, doc_id long, at int, strings int")
+                               "anchor long, doc_id long, at int, strings int").repartition("anchor")
     repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     places = (anchors.join(repeated, "anchor")
               .groupBy(F.col("doc_id").alias("of_doc"))
               .agg(F.collect_list(F.struct("anchor", "at", "strings")).alias("places")))
-    around = (_pieces_at(whole, places, length)
-              .select("doc_id", "anchor", "at", "strings", F.xxhash64("around").alias("around_hash")))
-    place = F.struct("doc_id", "at")
-    distinct = (around.groupBy("anchor", "around_hash")
-                .agg(F.min(place).alias("first"), F.max("strings").alias("strings")))
-    several = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    differing = (distinct.join(several, "anchor")
-                 .groupBy(F.col("first.doc_id").alias("of_doc"))
-                 .agg(F.collect_list(F.struct("anchor", "first.at", "strings")).alias("places")))
-    earlier = (_pieces_at(whole, differing, length)
-               .select("anchor", F.xxhash64("around").alias("around_hash"), "around", "doc_id", "at")
-               .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "at")
-               .mapInArrow(_look_up(length), "anchor long, around_hash long, `from` int, `to` int")
-               .groupBy("anchor", "around_hash")
-               .agg(F.collect_list(F.struct("from", "to")).alias("runs")))
-    known = distinct.select("anchor", "around_hash", "first").join(
-        earlier, ["anchor", "around_hash"], "left")
-    own = (around.select("anchor", "around_hash", "doc_id", "at", "strings")
-           .join(known, ["anchor", "around_hash"]))
-    all_of_it = F.array(F.struct(F.lit(0).alias("from"), F.col("strings").alias("to")))
-    gone = own.select("doc_id", "at", F.explode(
-        F.when(place.eqNullSafe(F.col("first")), F.col("runs")).otherwise(all_of_it)).alias("run"))
-    by_doc = (gone.groupBy(F.col("doc_id").alias("of_doc"))
-              .agg(F.collect_list(F.struct((F.col("at") + F.col("run.from")).alias("from"),
-                                           (F.col("at") + F.col("run.to")).alias("to"))).alias("runs")))
+    by_doc = (_pieces_at(whole, places, length)
+              .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "at", "around")
+              .mapInArrow(_look_up(length), "of_doc long, `from` int, `to` int")
+              .groupBy("of_doc").agg(F.collect_list(F.struct("from", "to")).alias("runs")))
     return (whole.join(by_doc, whole.doc_id.eqNullSafe(by_doc.of_doc), "left")
             .select("doc_id", "text", "runs")
             .mapInArrow(_cut_out(length), "doc_id long, n_bytes long, "
