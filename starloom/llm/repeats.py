@@ -116,8 +116,12 @@ def _look_up(length: int):
     remembered from one batch to the next.
     """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, known = None, np.zeros(0, np.uint64)
+        last, known, before = None, np.zeros(0, np.uint64), (None, None)
         for b in batches:
+            # A repeated document brings its rows twice, one after the other.
+            keys = list(zip(b.column(0).to_pylist(), b.column(1).to_pylist()))
+            b = b.filter(pa.array([k != p for k, p in zip(keys, [before, *keys])], pa.bool_()))
+            before = keys[-1] if keys else before
             anchor = b.column(0).to_numpy()
             around = b.column(2)
             if not len(anchor):
