@@ -2,20 +2,20 @@
 
 from starloom.functions.dates import (
     date_key, date_spine, day_name, is_weekend, iso_weekday, key_to_date, month_name,
-    month_start, padded_year_end, padded_year_start, to_day,
+    padded_year_end, padded_year_start, to_day,
 )
 from starloom.functions.money import (
     fits_decimal, fits_short, round_money, round_whole, zero_if_null,
 )
-from starloom.functions.predicates import filter_equals, is_true, valid_at
+from starloom.functions.predicates import valid_at
 from starloom.functions.text import (
-    UNICODE_WHITESPACE, clean_text, normalize_key, null_or_blank, strip_spaces,
+    UNICODE_WHITESPACE, clean_text, normalize_key, null_or_blank,
 )
 
 __all__ = [
     "UNICODE_WHITESPACE", "clean_text", "date_key", "date_spine", "day_name",
-    "filter_equals", "fits_decimal", "fits_short", "is_true", "is_weekend",
-    "iso_weekday", "key_to_date", "month_name", "month_start", "normalize_key",
+    "fits_decimal", "fits_short", "is_weekend",
+    "iso_weekday", "key_to_date", "month_name", "normalize_key",
     "null_or_blank", "padded_year_end", "padded_year_start", "round_money",
-    "round_whole", "strip_spaces", "to_day", "valid_at", "zero_if_null",
+    "round_whole", "to_day", "valid_at", "zero_if_null",
 ]

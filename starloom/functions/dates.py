@@ -62,7 +62,3 @@ def month_name(d: Column | str) -> Column:
 def day_name(d: Column | str) -> Column:
     """Full English day name (``dayname`` abbreviates)."""
     return F.date_format(_col(d), "EEEE")
-
-
-def month_start(c: Column | str) -> Column:
-    return F.trunc(F.to_date(_col(c)), "month")

@@ -19,13 +19,3 @@ def valid_at(instant: Column | str, start: Column | str, end: Column | str) -> C
     """True when ``instant`` lies in [start, end], both inclusive; NULL end is open."""
     end_or_open = F.coalesce(_col(end), F.lit(OPEN_END).cast("timestamp_ntz"))
     return (_col(instant) >= _col(start)) & (_col(instant) <= end_or_open)
-
-
-def filter_equals(column: str, value) -> Column:
-    """Equality filter that pushes down to the scan."""
-    return F.col(column) == F.lit(value)
-
-
-def is_true(c: Column | str) -> Column:
-    """True only for true; NULL counts as false."""
-    return F.coalesce(_col(c), F.lit(False))

@@ -39,8 +39,3 @@ def normalize_key(c: Column | str) -> Column:
 def null_or_blank(c: Column | str) -> Column:
     """True when a string is NULL or empty after stripping white space."""
     return clean_text(c) == F.lit("")
-
-
-def strip_spaces(c: Column | str) -> Column:
-    """SQL ``TRIM``: removes only U+0020 from both ends; NULL stays NULL."""
-    return F.trim(_col(c))

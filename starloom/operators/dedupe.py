@@ -8,15 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def exact_distinct(df: DataFrame) -> DataFrame:
-    """Rows equal in every column (NULL equal to NULL) kept once.
-
-    ``distinct`` aggregates map-side first, so a row repeated many times
-    collapses inside each task before the shuffle.
-    """
-    return df.distinct()
-
-
 def key_conflicts(distinct_rows: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     """Distinct rows whose key is also held by another, different row."""
     counts = distinct_rows.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_holders"))

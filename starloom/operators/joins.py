@@ -130,10 +130,24 @@ def effective_value(
         key_col, instant_col, F.col("_iv_value").alias(out_col))
 
 
-# History rows up to which the intervals built from them are broadcast: a key
-# has fewer pieces than twice its rows, so this bounds the broadcast at about
-# half a million small rows.
-BROADCAST_HISTORY_ROWS = 250_000
+SPREAD = 16  #: parts into which the rows of one lookup key are dealt
+
+
+def spread_lookup(rows: DataFrame, lookup: DataFrame, key_col: str, lookup_key: str, by: str,
+                  condition: Column | None = None) -> DataFrame:
+    """Left-join a small table on a key that a few values may dominate.
+
+    Rows of one key are dealt into ``SPREAD`` parts by a hash of ``by``, and the lookup
+    has each of its rows once per part. So where the join shuffles, the rows of a
+    very common key go to many tasks; whether it shuffles is up to Spark's own
+    size estimate.
+    """
+    copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    cond = (rows[key_col] == copies[lookup_key]) & (
+        F.pmod(F.xxhash64(rows[by]), F.lit(SPREAD)) == copies["_part"])
+    if condition is not None:
+        cond = cond & condition
+    return rows.join(copies, cond, "left").drop("_part")
 
 
 def effective_dated_join(
@@ -145,21 +159,17 @@ def effective_dated_join(
     end_col: str,
     value_col: str,
     out_col: str,
-    broadcast_history_rows: int = BROADCAST_HISTORY_ROWS,
 ) -> DataFrame:
     """Attach to each row the history value valid at its instant, or NULL.
 
     Same rule as :func:`effective_value`. A row meets at most one interval,
     so rows are neither repeated nor dropped and no window is needed to pick
-    a winner. The history is counted first: within ``broadcast_history_rows``
-    the intervals are broadcast and the rows keep their partitioning; beyond
-    it the join shuffles both sides on the key.
+    a winner. Rows of one key are spread by their instant.
     """
     iv = effective_intervals(history, key_col, start_col, end_col, value_col)
-    if history.count() <= broadcast_history_rows:
-        iv = F.broadcast(iv)
-    cond = (rows[key_col] == iv["_iv_key"]) & _in_interval(rows[instant_col], iv)
-    return (rows.join(iv, cond, "left")
+    within = (rows[instant_col] >= F.col("_iv_from")) & (
+        F.col("_iv_until").isNull() | (rows[instant_col] < F.col("_iv_until")))
+    return (spread_lookup(rows, iv, key_col, "_iv_key", instant_col, within)
             .withColumnRenamed("_iv_value", out_col)
             .drop("_iv_key", "_iv_from", "_iv_until"))
 
@@ -215,11 +225,3 @@ def default_member_lookup(
     return keyed.join(lookup, keyed["_probe"] == lookup["_lk_name"], "left").drop(
         "_probe", "_lk_name"
     )
-
-
-def left_join_chain(base: DataFrame, *steps: tuple[DataFrame, Column | str | list]) -> DataFrame:
-    """Add optional parents one after the other with left joins."""
-    out = base
-    for parent, on in steps:
-        out = out.join(parent, on, "left")
-    return out

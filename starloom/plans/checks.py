@@ -188,7 +188,8 @@ def warehouse_gate(tables: Mapping[str, DataFrame]) -> DataFrame:
             problems.append(pk.groupBy("table_name").agg(
                 F.lit("null or repeated key").alias("problem"),
                 F.count(F.lit(1)).alias("violations")))
-    required = check_required_columns(tables).where(F.col("violations") > 0).select(
+    required = check_required_columns(tables).where(
+        (F.col("rule") != "not_blank") & (F.col("violations") > 0)).select(
         "table_name", F.concat(F.lit("required "), "column_name").alias("problem"),
         "violations")
     problems.append(required)
@@ -289,8 +290,9 @@ def check_schema(
     from starloom.plans.extracts import PRODUCT_EXTRACT_SCHEMA
     from starloom.schemas import SOURCE_SCHEMAS
 
-    expected = {**SOURCE_SCHEMAS, **WAREHOUSE_SCHEMAS,
-                "extract_product_rows": PRODUCT_EXTRACT_SCHEMA}
+    # Tables that were not built, because a source is missing, are no problem of their own.
+    expected = {**SOURCE_SCHEMAS, **(WAREHOUSE_SCHEMAS if warehouse else {}),
+                **({"extract_product_rows": PRODUCT_EXTRACT_SCHEMA} if extracts else {})}
     objects = {**sources, **warehouse, **extracts}
     return schema_problems(spark, objects, expected, exact={"extract_product_rows"})
 

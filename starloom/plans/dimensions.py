@@ -14,7 +14,6 @@ from starloom.functions.dates import (
     date_key, date_spine, day_name, is_weekend, iso_weekday, month_name,
     padded_year_end, padded_year_start,
 )
-from starloom.functions.predicates import is_true
 from starloom.functions.text import clean_text
 from starloom.operators.joins import decode_map, normalized_lookup, top1_join
 from starloom.operators.keys import dense_key, grouped_surrogate_key, surrogate_key
@@ -44,7 +43,7 @@ def conform(df: DataFrame, table: str, wide: bool = False) -> DataFrame:
 
 def online_headers(order_header: DataFrame) -> DataFrame:
     """Order headers of online orders (a NULL flag is not online)."""
-    return order_header.where(is_true("online_order_flag"))
+    return order_header.where(F.col("online_order_flag"))  # drops NULL too, and reaches the scan
 
 
 def build_dim_date(src: SourceTables, wide: bool = False) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.joins import effective_dated_join
+from starloom.operators.joins import effective_dated_join, spread_lookup
 from starloom.operators.keys import line_number
 from starloom.operators.allocation import group_total
 from starloom.plans.dimensions import customer_primary_address, online_headers
@@ -107,7 +107,7 @@ def online_order_lines(src: SourceTables, headers: DataFrame | None = None) -> D
         "end_date", "standard_cost", "_history_cost")
     product = src["product"].select(
         F.col("product_id").alias("_product_id"), F.col("standard_cost").alias("_product_cost"))
-    with_cost = costed.join(product, costed["product_id"] == product["_product_id"], "left")
+    with_cost = spread_lookup(costed, product, "product_id", "_product_id", "order_date")
     with_cost = with_cost.withColumn(
         "product_cost",
         F.coalesce("_history_cost", "_product_cost", F.lit(0)).cast(T.DecimalType(19, 4)),

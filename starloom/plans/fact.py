@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key
 from starloom.functions.money import fits_decimal, fits_short, round_money, round_whole, zero_if_null
 from starloom.operators.allocation import allocate_proportionally
-from starloom.operators.joins import default_member_lookup
+from starloom.operators.joins import default_member_lookup, spread_lookup
 from starloom.plans.dimensions import conform
 from starloom.plans.extracts import online_order_headers, online_order_lines
 from starloom.schemas import FACT_FOREIGN_KEYS, WAREHOUSE_SCHEMAS
@@ -47,11 +47,18 @@ class FactBuild:
     quarantine: DataFrame
 
 
-def _known(df: DataFrame, column: str, dim_keys: DataFrame, flag: str) -> DataFrame:
-    """Left-join a 'key exists in its dimension' flag; NULL keys count as known."""
+def _known(df: DataFrame, column: str, dim_keys: DataFrame, flag: str,
+           spread_by: str | None = None) -> DataFrame:
+    """Left-join a 'key exists in its dimension' flag; NULL keys count as known.
+
+    ``spread_by`` deals the rows of a very common key to several tasks.
+    """
     keys = dim_keys.distinct().select(F.col(dim_keys.columns[0]).alias(f"_{flag}_key"),
                                       F.lit(True).alias(f"_{flag}_hit"))
-    joined = df.join(keys, df[column] == keys[f"_{flag}_key"], "left")
+    if spread_by:
+        joined = spread_lookup(df, keys, column, f"_{flag}_key", spread_by)
+    else:
+        joined = df.join(keys, df[column] == keys[f"_{flag}_key"], "left")
     return joined.withColumn(
         flag, F.col(column).isNull() | F.col(f"_{flag}_hit").isNotNull()
     ).drop(f"_{flag}_key", f"_{flag}_hit")
@@ -88,7 +95,7 @@ def fact_candidates(src: SourceTables, dims: dict[str, DataFrame]) -> DataFrame:
     lines = lines.withColumn("product_key", F.col("product_id")).withColumn(
         "channel_key", F.lit(1).cast("long"))
     for fk in LINE_KEYS:
-        lines = _known(lines, fk, _dim_keys(dims, fk), f"ok_{fk}")
+        lines = _known(lines, fk, _dim_keys(dims, fk), f"ok_{fk}", "order_date")
 
     p = zero_if_null("unit_price")
     d = zero_if_null("unit_price_discount")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.plans.fact import build_fact_online_sales
-from starloom.plans.warehouse import FACT, QUARANTINE, build_dimensions
+from starloom.plans.warehouse import (
+    FACT, QUARANTINE, WarehouseCheckError, build_dimensions, warehouse_gate_for)
 from starloom.schemas import WAREHOUSE_SCHEMAS
 from starloom.sources.store import WarehouseStore, new_run_id
 from starloom.sources.tables import SourceTables
@@ -66,26 +67,38 @@ def incremental_fact_merge(
 
     When no fact is published yet, the start is the fact built from the
     source as it stood at the watermark. Dimension lookups use ``dims``, by
-    default built from the current source. The watermark is recorded only
-    after the merged fact is published; rerunning with the same watermark
+    default built from the current source. Quarantined lines are merged by
+    order like the fact. The latest modification merged is recorded as the next
+    watermark once the checked fact is published; rerunning with the same watermark
     rebuilds the same orders to the same rows.
     """
     spark = src.spark
     run_id = run_id or new_run_id()
     dims = build_dimensions(src, dims)
     current = store.read(FACT, WAREHOUSE_SCHEMAS[FACT])
+    quarantined = store.read(QUARANTINE)
     if current is None:
-        current = build_fact_online_sales(source_as_of(src, watermark), dims).fact
+        start = build_fact_online_sales(source_as_of(src, watermark), dims)
+        current, quarantined = start.fact, start.quarantine
     ids = changed_orders(src, watermark)
     rebuilt = build_fact_online_sales(restrict_to_orders(src, ids), dims)
     replaced = (src["order_header"].join(ids, "sales_order_id", "left_semi")
                 .select(F.col("sales_order_number").alias("order_key")).distinct())
     merged = merge_orders(current, rebuilt.fact, replaced)
     store.stage(run_id, FACT, merged, sort_within=("order_date_key",))
-    store.stage(run_id, QUARANTINE, rebuilt.quarantine)
+    set_aside = rebuilt.quarantine if quarantined is None else merge_orders(
+        quarantined, rebuilt.quarantine, replaced)
+    store.stage(run_id, QUARANTINE, set_aside)
+    staged = {**dims, FACT: store.read_staged(run_id, FACT, WAREHOUSE_SCHEMAS[FACT])}
+    problems = warehouse_gate_for(staged, [FACT]).collect()
+    if problems:
+        raise WarehouseCheckError(problems)
     store.publish(run_id, [FACT, QUARANTINE])
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    (spark.createDataFrame([(watermark, run_id, now)], WATERMARK_SCHEMA)
+    modified = src["order_header"].select("modified_date").unionByName(
+        src["order_detail"].select("modified_date"))
+    merged_until = modified.agg(F.max("modified_date")).first()[0] or watermark
+    (spark.createDataFrame([(max(watermark, merged_until), run_id, now)], WATERMARK_SCHEMA)
      .coalesce(1).write.mode("append").json(f"{store.root}/_watermarks"))
     return store.read(FACT, WAREHOUSE_SCHEMAS[FACT])
 

@@ -251,7 +251,8 @@ def missing_product_keys(src: SourceTables, k: int = 10) -> DataFrame:
     missing = missing_keys(used, dim, "product_id").orderBy("product_id").limit(k)
     counts = src["order_detail"].groupBy("product_id").agg(F.count(F.lit(1)).alias("line_count"))
     return missing.join(counts, "product_id", "left").select(
-        "product_id", F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"))
+        "product_id", F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"),
+    ).orderBy("product_id")
 
 
 def distinct_online_lines(src: SourceTables) -> DataFrame:

@@ -178,7 +178,7 @@ def payment_method_mix(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.count_distinct("order_key").alias("orders"), sum_revenue())
     year_total = F.sum("revenue").over(Window.partitionBy("calendar_year"))
     return grouped.withColumn(
-        "share", F.col("revenue").cast("double") / year_total.cast("double"))
+        "share", F.try_divide(F.col("revenue").cast("double"), year_total.cast("double")))
 
 
 def delivery_cost_by_method(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -273,7 +273,7 @@ def weekday_revenue(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), sum_revenue())
     total = F.sum("revenue").over(Window.partitionBy())
     return grouped.withColumn(
-        "revenue_share", F.col("revenue").cast("double") / total.cast("double"))
+        "revenue_share", F.try_divide(F.col("revenue").cast("double"), total.cast("double")))
 
 
 def iso_week_revenue(tables: Mapping[str, DataFrame]) -> DataFrame:

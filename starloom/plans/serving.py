@@ -62,18 +62,26 @@ def insert_select_product(spark: SparkSession, target: str) -> DataFrame:
 
 # Statements that read; anything else could change data or the session.
 _READ_ONLY_START = re.compile(r"^\s*(\(\s*)*(SELECT|WITH|VALUES|TABLE|FROM)\b", re.IGNORECASE)
-_WRITE_WORDS = re.compile(
-    r"\b(INSERT|UPDATE|DELETE|MERGE|CREATE|DROP|ALTER|TRUNCATE|REPLACE|REFRESH|CACHE|"
-    r"UNCACHE|SET|RESET|ADD|USE|MSCK|LOAD|GRANT|REVOKE|COMMENT|ANALYZE|CALL)\b",
-    re.IGNORECASE)
-
-
-def _without_literals_and_comments(sql: str) -> str:
-    sql = re.sub(r"--[^\n]*", " ", sql)
-    sql = re.sub(r"/\*.*?\*/", " ", sql, flags=re.DOTALL)
-    sql = re.sub(r"'(?:[^'\\]|\\.|'')*'", "''", sql)
-    sql = re.sub(r'"(?:[^"\\]|\\.)*"', '""', sql)
-    return re.sub(r"`[^`]*`", "``", sql)
+#: Literals, quoted names and comments; one pattern, so that none is looked for inside another.
+_QUOTED = re.compile(
+    r"\b[rR](?:'[^']*'|\"[^\"]*\")|'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`"
+    r"|--[^\n]*|/\*.*?\*/", re.DOTALL)
+#: A query can end in a write, after its WITH or FROM clause, but only outside parentheses.
+_WRITE = re.compile(
+    r"\b(INSERT\s+(INTO|OVERWRITE)|MERGE\s+INTO|DELETE\s+FROM|UPDATE\s+\S+\s+SET)\b", re.IGNORECASE)
+
+
+def _outer_words(sql: str) -> str:
+    """The statement without what stands in parentheses."""
+    depth, out = 0, []
+    for c in sql:
+        depth += c == "("
+        if not depth:
+            out.append(c)
+        elif c == ")":
+            depth -= 1
+            out.append(" ")
+    return "".join(out)
 
 
 def ensure_read_only(sql: str) -> None:
@@ -82,10 +90,10 @@ def ensure_read_only(sql: str) -> None:
     This is a guard on the statement's words, checked before Spark sees it,
     because Spark runs commands as soon as they are submitted.
     """
-    bare = _without_literals_and_comments(sql).strip().rstrip(";")
+    bare = _QUOTED.sub(lambda m: " " if m[0][:2] in ("--", "/*") else "x", sql).strip().rstrip(";")
     if ";" in bare:
         raise ValueError("only a single statement is allowed")
-    if not _READ_ONLY_START.match(bare) or _WRITE_WORDS.search(bare):
+    if not _READ_ONLY_START.match(bare) or _WRITE.search(_outer_words(bare)):
         raise ValueError("only read-only queries are allowed")
 
 
@@ -101,8 +109,9 @@ def sql_to_json(spark: SparkSession, sql: str) -> DataFrame:
     options = {"ignoreNullFields": "false",
                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    return result.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns]),
-                                   options).alias("json"))
+    places = [f"_{i}" for i in range(len(result.columns))]  # two columns may share a name
+    named = [F.col(p).alias(c) for p, c in zip(places, result.columns)]
+    return result.toDF(*places).select(F.to_json(F.struct(*named), options).alias("json"))
 
 
 def export_tables_csv(
@@ -117,7 +126,7 @@ def export_tables_csv(
     tables known to be small.
 
     Returns one row per table with the number of data lines read back from
-    the export in the same dialect, and the written path.
+    the export in the same dialect, and the name under ``folder``.
     """
     spark = next(iter(tables.values())).sparkSession
     names = [only] if only else list(WAREHOUSE_TABLES)
@@ -129,7 +138,7 @@ def export_tables_csv(
         path = f"{folder.rstrip('/')}/{name}.csv"
         export_csv(tables[name], path, list(WAREHOUSE_KEYS[name]), single_file)
         count = read_csv_export(spark, path, WAREHOUSE_SCHEMAS[name]).count()
-        rows.append((name, count, path))
+        rows.append((name, count, f"{name}.csv"))
     return spark.createDataFrame(rows, "table_name string, row_count long, file_name string")
 
 

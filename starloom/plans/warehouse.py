@@ -197,6 +197,10 @@ def cascade_reload(
         empty = spark.createDataFrame([], WAREHOUSE_SCHEMAS[FACT])
         store.stage(run_id, FACT, empty)
         changed.append(FACT)
+    built = {dimension: store.read_staged(run_id, dimension, WAREHOUSE_SCHEMAS[dimension])}
+    problems = warehouse_gate_for(built, [dimension]).collect()
+    if problems:
+        raise WarehouseCheckError(problems)
     store.publish(run_id, changed)
     counts = store.staged(run_id)
     return spark.createDataFrame(

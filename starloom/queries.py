@@ -197,8 +197,7 @@ def check_not_empty(spark, folder):
 
 def _wide_warehouse(src: SourceTables) -> dict[str, DataFrame]:
     dims = W.build_dimensions(src, wide=True)
-    narrow = W.build_dimensions(src)
-    return {**dims, "fact_online_sales": FB.build_fact_online_sales(src, narrow).candidates}
+    return {**dims, "fact_online_sales": FB.build_fact_online_sales(src, dims).candidates}
 
 
 def check_required_columns(spark, folder):

@@ -124,3 +124,19 @@ def test_dense_key(spark):
     df = spark.createDataFrame([("B", 1), ("A", 2), ("B", 3), (None, 4)], "c string, i long")
     got = {r.i: r.k for r in dense_key(df, "c", "k").collect()}
     assert got == {4: 1, 2: 2, 1: 3, 3: 3}
+
+
+def test_spread_lookup_deals_a_common_key_to_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from starloom.operators.joins import spread_lookup
+
+    rows = spark.range(4000).select(F.col("id"), F.lit(7).alias("product"))
+    prices = spark.createDataFrame([(7, 1.5), (8, 2.5)], "key long, price double")
+    joined = spread_lookup(rows, prices.hint("shuffle_hash"), "product", "key", "id")
+    assert joined.where("price = 1.5").count() == 4000
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert joined.select(F.spark_partition_id().alias("task")).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")

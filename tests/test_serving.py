@@ -86,3 +86,23 @@ def test_sql_to_json_and_read_only_guard(spark):
         with pytest.raises(ValueError):
             ensure_read_only(bad)
     ensure_read_only("SELECT 'insert into x' AS note -- drop it")
+
+
+@pytest.mark.parametrize("sql", [
+    "SELECT comment FROM order_header", "SELECT replace('a', 'a', 'b') AS x",
+    "SELECT 'INSERT INTO t' AS x -- DROP TABLE t", "WITH a AS (SELECT '--' AS x) SELECT * FROM a"])
+def test_reading_statements_pass_the_guard(sql):
+    ensure_read_only(sql)
+
+
+@pytest.mark.parametrize("sql", [
+    "WITH a AS (SELECT '--' AS x) INSERT INTO t SELECT * FROM a",
+    "WITH a AS (SELECT r'\\' AS x) INSERT INTO t SELECT '' FROM a",
+    "FROM a INSERT OVERWRITE t SELECT *", "DROP TABLE t", "SELECT 1; DELETE FROM t"])
+def test_writing_statements_are_refused(sql):
+    with pytest.raises(ValueError):
+        ensure_read_only(sql)
+
+
+def test_json_keeps_columns_of_one_name(spark):
+    assert sql_to_json(spark, "SELECT 1 AS a, 2 AS a").first().json == '{"a":1,"a":2}'
