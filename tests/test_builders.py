@@ -14,8 +14,8 @@ from starloom.plans.fact import build_fact_online_sales
 
 def header(i, **kw):
     row = dict(sales_order_id=i, sales_order_number=f"SO{i}", online_order_flag=True,
-               order_date=dt.datetime(2022, 5, 15), customer_id=11000, territory_id=1,
-               ship_method_id=2, credit_card_id=1, freight=D("50"), sub_total=D("2022.4946"),
+               order_date=dt.datetime(2022, 3, 9), customer_id=41, territory_id=3,
+               ship_method_id=4, credit_card_id=6, freight=D("12"), sub_total=D("132.42"),
                modified_date=T0, revision_number=1, due_date=T0, status=5, tax_amt=D(0),
                total_due=D(0))
     row.update(kw)
@@ -28,64 +28,61 @@ def line(order, detail, product, qty, price, disc, total):
                 line_total=D(total), modified_date=T0, special_offer_id=1)
 
 
-def reference_snapshot(spark):
-    """Two online lines of one order, as in the reference's own unit fixture."""
+def product(i, name, code, cost):
+    return dict(product_id=i, name=name, product_number=code, standard_cost=D(cost),
+                list_price=D(1), modified_date=T0, sell_start_date=T0, make_flag=True,
+                finished_goods_flag=True, safety_stock_level=1)
+
+
+def one_order(spark):
+    """One made-up online order of two lines, the second stored twice."""
     return snapshot(
         spark,
-        order_header=[header(43659, ship_date=dt.datetime(2022, 5, 20))],
-        order_detail=[line(43659, 2, 776, 1, "2024.9940", "0.1000", "1822.494600"),
-                      line(43659, 3, 777, 2, "100.0000", "0.0000", "200.000000"),
-                      line(43659, 3, 777, 2, "100.0000", "0.0000", "200.000000")],
-        credit_card=[dict(credit_card_id=1, card_type="Vista", card_number="x", exp_month=1,
+        order_header=[header(70, ship_date=dt.datetime(2022, 3, 12))],
+        order_detail=[line(70, 5, 21, 1, "80.5000", "0.1000", "72.450000"),
+                      line(70, 8, 22, 3, "19.9900", "0.0000", "59.970000"),
+                      line(70, 8, 22, 3, "19.9900", "0.0000", "59.970000")],
+        credit_card=[dict(credit_card_id=6, card_type="Lumen", card_number="x", exp_month=1,
                           exp_year=2030, modified_date=T0)],
-        product=[dict(product_id=776, name=" Road-150 ", product_number=" BK-R93R-44 ",
-                      standard_cost=D("1200"), list_price=D(1), modified_date=T0,
-                      sell_start_date=T0, make_flag=True, finished_goods_flag=True,
-                      safety_stock_level=1),
-                 dict(product_id=777, name="AR", product_number="AR-5381",
-                      standard_cost=D("60"), list_price=D(1), modified_date=T0,
-                      sell_start_date=T0, make_flag=True, finished_goods_flag=True,
-                      safety_stock_level=1)],
-        sales_customer=[dict(customer_id=11000, person_id=5, account_number="A",
+        product=[product(21, " Lantern ", " LN-21 ", "44.5"), product(22, "Wick", "WK-22", "7.25")],
+        sales_customer=[dict(customer_id=41, person_id=9, account_number="A",
                              email_promotion=0, modified_date=T0)],
-        address=[dict(address_id=1, business_entity_id=5, address_type_id=2, city="Seattle",
-                      state_province_id=79)],
-        state_province=[dict(state_province_id=79, state_province_code="WA",
-                             country_region_code="US", territory_id=1)],
-        sales_territory=[dict(territory_id=1, name=" Northwest ", country_region_code="US",
+        address=[dict(address_id=1, business_entity_id=9, address_type_id=2, city="Kaloro",
+                      state_province_id=8)],
+        state_province=[dict(state_province_id=8, state_province_code="KA",
+                             country_region_code="TL", territory_id=3)],
+        sales_territory=[dict(territory_id=3, name=" Coast ", country_region_code="TL",
                               group_name="g", sales_ytd=D(0), modified_date=T0)],
-        country_region=[dict(country_region_code="US", name="United States", modified_date=T0)],
-        ship_method=[dict(ship_method_id=2, name="ZY - EXPRESS", ship_base=D(1), ship_rate=D(1),
+        country_region=[dict(country_region_code="TL", name="Testland", modified_date=T0)],
+        ship_method=[dict(ship_method_id=4, name="Barge", ship_base=D(1), ship_rate=D(1),
                           modified_date=T0)],
     )
 
 
-def test_fact_reference_example(spark):
-    src = reference_snapshot(spark)
-    built = build_fact_online_sales(src)
-    rows = sorted(built.fact.collect(), key=lambda r: r.order_line_number)
+def test_fact_of_one_order(spark):
+    built = build_fact_online_sales(one_order(spark))
     assert built.quarantine.count() == 0
-    assert len(rows) == 2
-    a, b = rows
-    assert (a.order_key, a.order_line_number, a.channel_key, a.payment_method_key) == \
-        ("SO43659", 1, 1, 1)
-    assert (a.order_date_key, a.ship_date_key) == (20220515, 20220520)
-    assert (a.catalog_price, a.discount_amount, a.discount_pctg, a.transaction_price,
-            a.delivery_cost, a.product_cost) == \
-        (D("2024.99"), D("202.50"), 10, D("1822.49"), D("45.06"), D("1200.00"))
-    assert (b.catalog_price, b.discount_amount, b.discount_pctg, b.transaction_price,
-            b.delivery_cost, b.product_cost, b.quantity) == \
-        (D("100.00"), D("0.00"), 0, D("100.00"), D("4.94"), D("60.00"), 2)
+    first, second = sorted(built.fact.collect(), key=lambda r: r.order_line_number)
+    assert (first.order_key, first.order_line_number, first.channel_key,
+            first.payment_method_key) == ("SO70", 1, 1, 1)
+    assert (first.order_date_key, first.ship_date_key) == (20220309, 20220312)
+    # The freight of 12 is shared by line total: 12 * 72.45 / 132.42 and 12 * 59.97 / 132.42.
+    assert (first.catalog_price, first.discount_amount, first.discount_pctg,
+            first.transaction_price, first.delivery_cost, first.product_cost) == \
+        (D("80.50"), D("8.05"), 10, D("72.45"), D("6.57"), D("44.50"))
+    assert (second.quantity, second.catalog_price, second.discount_amount, second.discount_pctg,
+            second.transaction_price, second.delivery_cost, second.product_cost) == \
+        (3, D("19.99"), D("0.00"), 0, D("19.99"), D("5.43"), D("7.25"))
 
 
 def test_fact_quarantines_unknown_keys_and_overflow(spark):
-    src = reference_snapshot(spark)
+    src = one_order(spark)
     src = src.replace(
         order_header=src["order_header"].unionByName(spark.createDataFrame(
             [tuple(header(2, customer_id=999, sales_order_number="SO2").get(n)
                    for n in src["order_header"].columns)], src["order_header"].schema)),
         order_detail=src["order_detail"].unionByName(spark.createDataFrame(
-            [tuple(line(2, 9, 776, 1, "100000.0000", "0", "100000").get(n)
+            [tuple(line(2, 9, 21, 1, "100000.0000", "0", "100000").get(n)
                    for n in src["order_detail"].columns)], src["order_detail"].schema)))
     built = build_fact_online_sales(src)
     reasons = [r.quarantine_reason for r in built.quarantine.collect()]
