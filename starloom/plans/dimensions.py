@@ -7,7 +7,7 @@ unchecked, so that the domain checks can see values that would not fit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import (
@@ -15,7 +15,7 @@ from starloom.functions.dates import (
     padded_year_end, padded_year_start,
 )
 from starloom.functions.text import clean_text
-from starloom.operators.joins import decode_map, normalized_lookup, top1_join
+from starloom.operators.joins import decode_map, effective_intervals, normalized_lookup, top1_join
 from starloom.operators.keys import dense_key, grouped_surrogate_key, surrogate_key
 from starloom.operators.sets import add_default_member
 from starloom.schemas import WAREHOUSE_SCHEMAS
@@ -201,6 +201,57 @@ def build_dim_product(src: SourceTables, wide: bool = False) -> DataFrame:
     return conform(out, "dim_product", wide)
 
 
+FIRST_DAY, LAST_DAY = "0001-01-01", "9999-12-31"
+
+
+def build_dim_product_history(src: SourceTables) -> DataFrame:
+    """Products in versions, one per period of unchanged cost, without gaps or overlaps.
+
+    The cost history's rule for a day's cost is that of the fact. Days it leaves open have
+    the product's own cost. Each day on which the cost may change starts a candidate
+    version; those that change nothing are dropped and every version lasts until the next.
+    """
+    iv = effective_intervals(src["product_cost_history"], "product_id", "start_date",
+                             "end_date", "standard_cost")
+    # A day counts by its midnight.
+    day = F.to_date("_iv_from")
+    pieces = iv.select(
+        F.col("_iv_key").alias("product_key"), F.col("_iv_value").alias("_cost"),
+        F.when(F.col("_iv_from") > day, F.date_add(day, 1)).otherwise(day).alias("_from"),
+        F.to_date(F.col("_iv_until") - F.expr("INTERVAL 1 MICROSECOND")).alias("_to"),
+    ).where("_to is null or _from <= _to")
+    product = src["product"].select(F.col("product_id").alias("_id"),
+                                    F.col("standard_cost").alias("_own_cost"))
+    last = F.lit(LAST_DAY).cast("date")
+    starts = (
+        pieces.select("product_key", F.col("_from").alias("valid_from"),
+                      F.lit(True).alias("_dated"), "_cost")
+        .unionByName(pieces.where(F.col("_to") < last).select(
+            "product_key", F.date_add("_to", 1).alias("valid_from"),
+            F.lit(False).alias("_dated"), F.lit(None).cast("decimal(19,4)").alias("_cost")))
+        .unionByName(product.select(
+            F.col("_id").alias("product_key"), F.lit(FIRST_DAY).cast("date").alias("valid_from"),
+            F.lit(False).alias("_dated"), F.lit(None).cast("decimal(19,4)").alias("_cost"))))
+    costs = (starts.groupBy("product_key", "valid_from")
+             .agg(F.max(F.struct("_dated", "_cost")).alias("_best"))
+             .join(product, F.col("product_key") == F.col("_id"))
+             .withColumn("product_cost", F.when(F.col("_best._dated"), F.col("_best._cost"))
+                         .otherwise(F.col("_own_cost"))))
+    by_day = Window.partitionBy("_id").orderBy("valid_from")
+    changes = costs.select(
+        "_id", "valid_from", "product_cost", F.row_number().over(by_day).alias("_n"),
+        F.lag("product_cost").over(by_day).alias("_before"),
+    ).where((F.col("_n") == 1) | ~F.col("product_cost").eqNullSafe(F.col("_before")))
+    versions = changes.select(
+        "_id", "valid_from", F.row_number().over(by_day).alias("version_number"),
+        F.coalesce(F.date_sub(F.lead("valid_from").over(by_day), 1), last).alias("valid_to"),
+        "product_cost")
+    named = build_dim_product(src)
+    return named.join(versions, named["product_key"] == versions["_id"]).select(
+        "product_key", "version_number", "valid_from", "valid_to", "product_code",
+        "product_name", "subcategory_name", "category_name", "product_cost")
+
+
 def customer_primary_address(src: SourceTables) -> DataFrame:
     """Each customer with the city, state and country code of its primary address.
 

@@ -124,7 +124,7 @@ def fact_candidates(src: SourceTables, dims: dict[str, DataFrame]) -> DataFrame:
         reasons.append(F.when(~fits_short(column), F.lit(f"overflow {column}")))
     reason = F.concat_ws(", ", *reasons)
     return rows.select(
-        "sales_order_id", "sales_order_detail_id", *FACT_COLUMNS,
+        "sales_order_id", "sales_order_detail_id", "line_total", *FACT_COLUMNS,
         F.when(reason != F.lit(""), reason).alias("quarantine_reason"),
     )
 

@@ -384,6 +384,37 @@ def territory_revenue_rollup(tables: Mapping[str, DataFrame]) -> DataFrame:
                    F.count(F.lit(1)).alias("lines"), sum_revenue())
 
 
+def territory_year_over_year(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Revenue per territory and order year beside the year before, with growth.
+
+    Every territory has a row for each year of the whole fact, 0 where nothing was sold.
+    After the first aggregation there is one row per territory with a map of its years,
+    so the fact is read once.
+    """
+    terr = tables["dim_sales_territory"].select("sales_territory_key", "sales_territory_name")
+    year = F.floor(F.col("order_date_key") / 10000).cast("int")
+    yearly = _fact(tables).groupBy("sales_territory_key", year.alias("_year")).agg(sum_revenue())
+    sales = yearly.groupBy("sales_territory_key").agg(
+        F.map_from_entries(F.collect_list(F.when(
+            F.col("_year").isNotNull(), F.struct("_year", "revenue")))).alias("_sales"),
+        F.min("_year").alias("_first"), F.max("_year").alias("_last"))
+    everywhere = Window.partitionBy()  # one row per territory
+    spans = sales.withColumn("_first", F.min("_first").over(everywhere)).withColumn(
+        "_last", F.max("_last").over(everywhere))
+    years = spans.withColumn("order_year", F.explode(F.sequence("_first", "_last")))
+
+    def revenue_of(y: Column) -> Column:
+        return F.coalesce(F.try_element_at("_sales", y), F.lit(0)).cast(REVENUE)
+    previous = F.when(F.col("order_year") > F.col("_first"), revenue_of(F.col("order_year") - 1))
+    rows = years.withColumn("revenue", revenue_of(F.col("order_year"))).withColumn(
+        "prev_year_revenue", previous).join(terr, "sales_territory_key", "left")
+    return rows.select(
+        "sales_territory_key", "sales_territory_name",
+        F.col("order_year").cast("short").alias("order_year"), "revenue", "prev_year_revenue",
+        F.when(F.col("prev_year_revenue") != 0, F.col("revenue").cast("double")
+               / F.col("prev_year_revenue").cast("double") - 1).alias("yoy_growth"))
+
+
 def category_subcategory_rollup(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Quantity, lines and revenue per subcategory, per category and in total."""
     prod = tables["dim_product"].select("product_key", "category_name", "subcategory_name")

@@ -151,6 +151,7 @@ fact_values AS (
 ),
 fact_candidates AS (
     SELECT v.sales_order_number AS order_key,
+           v.line_total,
            v.order_line_number,
            v.customer_id AS customer_key,
            v.product_id AS product_key,

@@ -8,18 +8,25 @@ folder of its own, and return what they report.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import checks as C
 from starloom.plans import dimensions as D
 from starloom.plans import extracts as E
+from starloom.plans import load_reports as L
 from starloom.plans import quality as Q
 from starloom.plans import reports as R
 from starloom.plans import warehouse as W
 from starloom.plans import fact as FB
+from starloom.plans.profiling import profile_columns
 from starloom.sources.store import WarehouseStore, new_run_id, shared_folder
 from starloom.sources.tables import SourceTables
 
+#: Up to here the source rows of an earlier load were modified, unless a caller says otherwise.
+EARLIER = dt.datetime(2023, 1, 1)
+
 
 def source(spark: SparkSession, folder: str) -> SourceTables:
     return SourceTables.from_parquet(spark, folder)
@@ -65,6 +72,10 @@ def build_dim_product(spark, folder):
     return D.build_dim_product(source(spark, folder))
 
 
+def build_dim_product_history(spark, folder):
+    return D.build_dim_product_history(source(spark, folder))
+
+
 def build_dim_customer(spark, folder):
     return D.build_dim_customer(source(spark, folder))
 
@@ -116,6 +127,7 @@ daily_revenue_calendar = _report(R.daily_revenue_calendar)
 weekday_revenue = _report(R.weekday_revenue)
 iso_week_revenue = _report(R.iso_week_revenue)
 territory_revenue_rollup = _report(R.territory_revenue_rollup)
+territory_year_over_year = _report(R.territory_year_over_year)
 category_subcategory_rollup = _report(R.category_subcategory_rollup)
 gross_margin_by_product = _report(R.gross_margin_by_product)
 top_products_per_category = _report(R.top_products_per_category)
@@ -226,6 +238,26 @@ def reconcile_counts(spark, folder):
          "fact": fact.fact.select("order_key").unionByName(fact.quarantine.select("order_key"))})
 
 
+def fact_quarantine_report(spark, folder):
+    return L.fact_quarantine_report(FB.build_fact_online_sales(source(spark, folder)).quarantine)
+
+
+def reconcile_amounts(spark, folder):
+    src = source(spark, folder)
+    return L.reconcile_amounts(src, FB.build_fact_online_sales(src).candidates)
+
+
+def profile_source_columns(spark, folder):
+    return profile_columns(source(spark, folder))
+
+
+def dimension_reload_impact(spark, folder, watermark=EARLIER):
+    """What a reload of each dimension changes for tables built from rows up to ``watermark``."""
+    src = source(spark, folder)
+    return L.dimension_reload_impact(
+        W.build_warehouse(src.modified_until(watermark)), W.build_dimensions(src))
+
+
 # -- warehouse jobs --------------------------------------------------------------------------
 
 def warehouse_refresh(spark, folder):
@@ -343,8 +375,6 @@ def snapshot_source_tables(spark, folder):
 
 def incremental_fact_merge(spark, folder):
     """Merges orders changed in the last 90 days of modifications into the earlier fact."""
-    import datetime as dt
-
     from starloom.plans.incremental import incremental_fact_merge as merge
 
     src = source(spark, folder)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 
@@ -45,6 +47,12 @@ class SourceTables(Mapping[str, DataFrame]):
     def spark(self) -> SparkSession:
         return next(iter(self._frames.values())).sparkSession
 
+    def modified_until(self, watermark: dt.datetime) -> SourceTables:
+        """The rows of every table that were last modified no later than ``watermark``."""
+        until = F.lit(watermark).cast("timestamp_ntz")
+        return SourceTables({n: df.where(F.col("modified_date") <= until)
+                             for n, df in self._frames.items()})
+
     def replace(self, **frames: DataFrame) -> SourceTables:
         """A copy with some tables swapped, e.g. an extended or filtered table."""
         merged = dict(self._frames)
