@@ -387,7 +387,7 @@ def _streamed(spark, folder):
     from starloom.streaming.fact_stream import FactStream, table_file_pattern
 
     stream = FactStream(spark, source(spark, folder),
-                        shared_folder(spark, f"starloom/stream-{new_run_id()}"), buckets=16)
+                        shared_folder(spark, f"starloom/stream-{new_run_id()}"))
     stream.run_available(table_file_pattern(folder, "order_header"),
                          table_file_pattern(folder, "order_detail"))
     return stream

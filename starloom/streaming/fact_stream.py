@@ -3,38 +3,35 @@
 Order headers and lines arrive as two file streams, unioned into one
 streaming query. Each micro-batch (``foreachBatch``):
 
-1. appends its raw rows to ``raw/<table>/batch=<id>/bucket=<b>``, replacing
-   that batch's own folder, so a replayed batch never duplicates rows;
-2. rebuilds every order in the buckets the batch touched from all raw rows
+1. stores its raw rows under ``raw/<table>/batch=<id>``;
+2. rebuilds the orders it touches, and only those, from all their raw rows
    received so far, with the same builder as the batch load, so late lines,
    repeated rows and lines that arrive before their header all end in the
    exact batch result (nothing is dropped for lateness);
-3. overwrites just those buckets of the fact, the quarantine and the daily
-   partial aggregates (dynamic partition overwrite).
+3. writes the rebuilt lines, loadable or set aside, to ``lines/batch=<id>`` and
+   then the touched order ids to ``orders/batch=<id>``.
 
-Progress lives in the query's checkpoint; a restarted query replays the
-last unfinished batch, and every step above is idempotent. Orders are
-bucketed by a hash of the order id, so an order's rows always share a
-bucket and per-bucket partial aggregates add up exactly.
+An order's rows are those of the last batch that touched it; an order that lost
+all its lines there has none. Nothing written by an earlier batch changes.
+
+Progress lives in the query's checkpoint; a restarted query replays the last
+unfinished batch, which only replaces that batch's own folders.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from starloom.plans.dimensions import conform
 from starloom.plans.fact import build_fact_online_sales
-from starloom.plans.reports import line_revenue, REVENUE
+from starloom.plans.reports import sum_revenue
 from starloom.plans.warehouse import build_dimensions
 from starloom.schemas import SOURCE_SCHEMAS
 from starloom.sources.tables import SourceTables
 
-STREAMED = ("order_header", "order_detail")
-
 
 def table_file_pattern(folder: str, table: str) -> str:
     """A glob matching exactly ``<folder>/<table>.parquet``.
@@ -45,23 +42,13 @@ def table_file_pattern(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table[:-1]}[{table[-1]}].parquet"
 
 
-def with_bucket_field(schema: T.StructType) -> T.StructType:
-    """A copy of a source schema with the ``bucket`` partition column."""
-    return T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType(), True)])
-
-
-def order_bucket(order_id: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
-
-
 @dataclass
 class FactStream:
-    """State folders and settings of one streamed fact."""
+    """State folders of one streamed fact."""
 
     spark: SparkSession
     static: SourceTables
     state_root: str
-    buckets: int = 64
 
     def path(self, name: str) -> str:
         return f"{self.state_root.rstrip('/')}/{name}"
@@ -85,56 +72,26 @@ class FactStream:
         return h.unionByName(d)
 
     # -- state -----------------------------------------------------------------------------
-    def raw(self, table: str) -> DataFrame | None:
-        try:
-            return (self.spark.read.schema(with_bucket_field(SOURCE_SCHEMAS[table]))
-                    .option("basePath", self.path(f"raw/{table}"))
-                    .parquet(self.path(f"raw/{table}/batch=*")))
-        except AnalysisException:
-            return None
-
-    def _raw_or_empty(self, table: str) -> DataFrame:
-        df = self.raw(table)
-        if df is None:
-            df = self.spark.createDataFrame([], with_bucket_field(SOURCE_SCHEMAS[table]))
-        return df
+    def _raw(self, table: str, batch: str = "") -> DataFrame:
+        return self.spark.read.schema(SOURCE_SCHEMAS[table]).parquet(
+            self.path(f"raw/{table}{batch}")).select(*SOURCE_SCHEMAS[table].names)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """One micro-batch: store raw rows, rebuild the touched buckets, overwrite them."""
+        """One micro-batch: store its raw rows and rebuild the orders they belong to."""
+        own = f"/batch={batch_id}"
         for table, field in (("order_header", "header"), ("order_detail", "line")):
-            rows = batch.where(F.col("kind") == table).select(f"{field}.*")
-            rows = rows.withColumn("bucket", order_bucket(F.col("sales_order_id"), self.buckets))
-            (rows.write.mode("overwrite").partitionBy("bucket")
-             .parquet(self.path(f"raw/{table}/batch={batch_id}")))
-        touched = [r.bucket for r in batch.select(F.coalesce(
-            F.col("header.sales_order_id"), F.col("line.sales_order_id")).alias("id"))
-            .select(order_bucket(F.col("id"), self.buckets).alias("bucket"))
-            .distinct().collect()]
-        if not touched:
-            return
-        headers = self._raw_or_empty("order_header")
-        lines = self._raw_or_empty("order_detail")
-        all_src = self.static.replace(order_header=headers.drop("bucket"),
-                                      order_detail=lines.drop("bucket"))
-        dims = build_dimensions(all_src)
-        in_touched = F.col("bucket").isin(touched)
-        src = self.static.replace(
-            order_header=headers.where(in_touched).drop("bucket"),
-            order_detail=lines.where(in_touched).drop("bucket"))
-        self._overwrite_buckets(build_fact_online_sales(src, dims).candidates)
-
-    def _overwrite_buckets(self, candidates: DataFrame) -> None:
-        with_bucket = candidates.withColumn(
-            "bucket", order_bucket(F.col("sales_order_id"), self.buckets))
-        fact = with_bucket.where(F.col("quarantine_reason").isNull())
-        quarantine = with_bucket.where(F.col("quarantine_reason").isNotNull())
-        daily = fact.groupBy("bucket", "order_date_key").agg(
-            F.count_distinct("order_key").alias("orders"),
-            F.count(F.lit(1)).alias("lines"),
-            F.coalesce(F.sum(line_revenue()), F.lit(0)).cast(REVENUE).alias("revenue"))
-        for name, df in (("fact", fact), ("quarantine", quarantine), ("daily", daily)):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(self.path(name)))
+            (batch.where(F.col("kind") == table).select(f"{field}.*")
+             .write.mode("overwrite").parquet(self.path(f"raw/{table}{own}")))
+        touched = self._raw("order_header", own).select("sales_order_id").unionByName(
+            self._raw("order_detail", own).select("sales_order_id")).distinct()
+        received = self.static.replace(order_header=self._raw("order_header"),
+                                       order_detail=self._raw("order_detail"))
+        src = received.replace(**{
+            t: received[t].join(touched, "sales_order_id", "left_semi").select(*received[t].columns)
+            for t in ("order_header", "order_detail")})
+        built = build_fact_online_sales(src, build_dimensions(received))
+        built.candidates.write.mode("overwrite").parquet(self.path(f"lines{own}"))
+        touched.write.mode("overwrite").parquet(self.path(f"orders{own}"))
 
     # -- running ---------------------------------------------------------------------------
     def run_available(self, header_path: str, detail_path: str,
@@ -147,14 +104,21 @@ class FactStream:
         query.awaitTermination()
 
     # -- results ---------------------------------------------------------------------------
+    def candidates(self) -> DataFrame:
+        """All lines as last rebuilt, those set aside with their reason."""
+        last = self.spark.read.parquet(self.path("orders")).groupBy("sales_order_id").agg(
+            F.max("batch").alias("batch"))
+        return self.spark.read.parquet(self.path("lines")).join(
+            last, ["sales_order_id", "batch"], "left_semi").drop("batch")
+
     def fact(self) -> DataFrame:
-        from starloom.plans.dimensions import conform
+        return conform(self.candidates().where("quarantine_reason is null"), "fact_online_sales")
 
-        return conform(self.spark.read.parquet(self.path("fact")), "fact_online_sales")
+    def quarantine(self) -> DataFrame:
+        return self.candidates().where("quarantine_reason is not null")
 
     def daily_revenue(self) -> DataFrame:
-        """Orders, lines and revenue per order day, summed over the bucket partials."""
-        return self.spark.read.parquet(self.path("daily")).groupBy("order_date_key").agg(
-            F.sum("orders").cast("long").alias("orders"),
-            F.sum("lines").cast("long").alias("lines"),
-            F.sum("revenue").cast(REVENUE).alias("revenue"))
+        """Orders, lines and revenue per order day."""
+        return self.fact().groupBy("order_date_key").agg(
+            F.count_distinct("order_key").alias("orders"),
+            F.count(F.lit(1)).alias("lines"), sum_revenue())

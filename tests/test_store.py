@@ -1,7 +1,7 @@
 """Publication is all-or-nothing and a restarted run neither repeats nor loses rows."""
 
 import pytest
-from test_builders import reference_snapshot
+from test_builders import one_order
 
 from starloom.plans.warehouse import (
     WarehouseCheckError, cascade_reload, refresh_single_table, warehouse_refresh,
@@ -15,7 +15,7 @@ def counts(df):
 
 
 def test_refresh_publishes_and_failed_refresh_keeps_old_tables(spark, scratch):
-    src = reference_snapshot(spark)
+    src = one_order(spark)
     store = WarehouseStore(spark, scratch)
     first = counts(warehouse_refresh(src, store, run_id="r1"))
     assert first["fact_online_sales"] == 2 and first["dim_product"] == 2
@@ -32,7 +32,7 @@ def test_refresh_publishes_and_failed_refresh_keeps_old_tables(spark, scratch):
 def test_restart_with_same_run_id_does_not_duplicate(spark, scratch):
     from starloom.plans.dimensions import build_dim_date, build_dim_product
 
-    src = reference_snapshot(spark)
+    src = one_order(spark)
     store = WarehouseStore(spark, scratch)
     # A stopped run: dim_product staged and logged, dim_date half written, not logged.
     store.stage("r1", "dim_product", build_dim_product(src))
@@ -46,7 +46,7 @@ def test_restart_with_same_run_id_does_not_duplicate(spark, scratch):
 
 
 def test_single_table_and_cascade(spark, scratch):
-    src = reference_snapshot(spark)
+    src = one_order(spark)
     store = WarehouseStore(spark, scratch)
     warehouse_refresh(src, store)
     assert set(counts(refresh_single_table(src, store, "dim_geography"))) == {

@@ -1,4 +1,4 @@
-"""The streamed fact equals the batch fact when rows arrive in several files."""
+"""The streamed fact equals the batch fact when rows arrive in several files and runs."""
 
 from pyspark.sql import functions as F
 
@@ -10,16 +10,24 @@ from starloom.streaming.fact_stream import FactStream
 def test_stream_over_split_files_equals_batch(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     src = SourceTables.from_parquet(spark, folder)
-    # Rows arrive in modification order, split over several files per table.
-    for table in ("order_header", "order_detail"):
-        (src[table].repartitionByRange(3, "modified_date").sortWithinPartitions("modified_date")
-         .write.mode("overwrite").parquet(f"{scratch}/in/{table}"))
-    stream = FactStream(spark, src, f"{scratch}/state", buckets=4)
-    stream.run_available(f"{scratch}/in/order_header", f"{scratch}/in/order_detail")
-    batch = build_fact_online_sales(src).fact
+    # Rows arrive in modification order, split over several files per table. The stream
+    # stops once before the later headers are there, though their lines are.
+    late = F.col("modified_date") > F.lit("2023-06-01").cast("timestamp_ntz")
+    headers = src["order_header"]
+    (src["order_detail"].repartitionByRange(3, "modified_date")
+     .sortWithinPartitions("modified_date").write.parquet(f"{scratch}/in/order_detail"))
+    for part in (headers.where(~late), headers.where(late)):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/in/order_header")
+        stream = FactStream(spark, src, f"{scratch}/state")
+        stream.run_available(f"{scratch}/in/order_header", f"{scratch}/in/order_detail")
+    built = build_fact_online_sales(src)
+    batch = built.fact
     streamed = stream.fact()
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    set_aside = [sorted(r.sales_order_detail_id for r in q.select("sales_order_detail_id").collect())
+                 for q in (stream.quarantine(), built.quarantine)]
+    assert set_aside[0] == set_aside[1] != []
     daily = stream.daily_revenue()
     expected = batch.groupBy("order_date_key").agg(
         F.countDistinct("order_key").alias("orders"), F.count("*").alias("lines"),
