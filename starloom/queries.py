@@ -20,6 +20,7 @@ from starloom.plans import quality as Q
 from starloom.plans import reports as R
 from starloom.plans import warehouse as W
 from starloom.plans import fact as FB
+from starloom.plans.load_log import logged_refresh
 from starloom.plans.profiling import profile_columns
 from starloom.sources.store import WarehouseStore, new_run_id, shared_folder
 from starloom.sources.tables import SourceTables
@@ -264,6 +265,24 @@ def warehouse_refresh(spark, folder):
     return W.warehouse_refresh(source(spark, folder), fresh_store(spark, "warehouse"))
 
 
+def load_audit_log(spark, folder):
+    """Refreshes the warehouse and returns the log of that run."""
+    return logged_refresh(source(spark, folder), fresh_store(spark, "logged"))
+
+
+def restore_warehouse_version(spark, folder, watermark=EARLIER):
+    """Loads the rows up to ``watermark``, then all rows, and puts the first load back."""
+    src = source(spark, folder)
+    store = fresh_store(spark, "restore")
+    W.warehouse_refresh(src.modified_until(watermark), store)
+    first = store.version()
+    W.warehouse_refresh(src, store)
+    replaced = W.warehouse_status_counts(store).withColumnRenamed("row_count", "replaced_count")
+    store.restore(first)
+    restored = W.warehouse_status_counts(store).withColumnRenamed("row_count", "restored_count")
+    return replaced.join(restored, "table_name")
+
+
 def warehouse_status_counts(spark, folder):
     store = fresh_store(spark, "warehouse")
     W.warehouse_refresh(source(spark, folder), store)

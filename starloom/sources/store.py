@@ -20,7 +20,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,27 +142,62 @@ class WarehouseStore:
         missing = [t for t in tables if t not in done]
         if missing:
             raise RuntimeError(f"tables not staged by run {run_id}: {missing}")
+        return self._publish([(run_id, t, *done[t]) for t in tables])
+
+    def _publish(self, entries: list[tuple]) -> str:
         publish_id = new_run_id()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(publish_id, now, run_id, t, done[t][0], done[t][1], done[t][2], len(tables))
-                for t in tables]
-        entries = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
-        entries.coalesce(1).write.mode("append").json(f"{self.root}/_manifest")
+        rows = [(publish_id, now, *entry, len(entries)) for entry in entries]
+        (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
+         .write.mode("append").json(f"{self.root}/_manifest"))
         return publish_id
 
-    def current(self) -> dict[str, tuple[str, int, str]]:
-        """Per table, (path, row count, partition columns) of its newest complete publish."""
+    def _complete(self) -> DataFrame:
+        """Manifest entries of publishes whose entries are all present."""
         m = self.manifest()
         complete = (m.groupBy("publish_id", "tables_in_publish")
                     .agg(F.count(F.lit(1)).alias("_n"))
                     .where(F.col("_n") == F.col("tables_in_publish"))
                     .select("publish_id"))
-        rows = (m.join(complete, "publish_id", "left_semi")
-                .groupBy("table_name")
-                .agg(F.max_by(F.struct("path", "row_count", "partition_cols"),
-                              F.struct("published_at", "publish_id")).alias("_latest"))
-                .select("table_name", "_latest.*").collect())
-        return {r.table_name: (r.path, r.row_count, r.partition_cols or "") for r in rows}
+        return m.join(complete, "publish_id", "left_semi")
+
+    @staticmethod
+    def _latest(entries: DataFrame) -> dict[str, Row]:
+        """Per table, its newest entry; at most one row per table reaches the driver."""
+        rows = entries.groupBy("table_name").agg(F.max_by(
+            F.struct("run_id", "path", "row_count", "partition_cols"),
+            F.struct("published_at", "publish_id")).alias("_latest"))
+        return {r.table_name: r for r in rows.select("table_name", "_latest.*").collect()}
+
+    def current(self) -> dict[str, tuple[str, int, str]]:
+        """Per table, (path, row count, partition columns) of its newest complete publish."""
+        return {t: (r.path, r.row_count, r.partition_cols or "")
+                for t, r in self._latest(self._complete()).items()}
+
+    def version(self) -> str | None:
+        """The id of the newest complete publish: the state of all tables since then."""
+        return self._complete().agg(F.max_by(
+            "publish_id", F.struct("published_at", "publish_id"))).first()[0]
+
+    def restore(self, version: str) -> None:
+        """Put all tables back as they were right after the publish ``version``.
+
+        The old files are published again, together, under a new publish, so the
+        replaced state stays restorable. An unknown version raises ``ValueError``;
+        restoring the present state writes nothing.
+        """
+        entries = self._complete()
+        at = entries.where(F.col("publish_id") == version).agg(F.max("published_at")).first()[0]
+        if at is None:
+            raise ValueError(f"unknown version: {version!r}")
+        order = F.struct("published_at", "publish_id")
+        then = self._latest(entries.where(order <= F.struct(
+            F.lit(at).cast("timestamp_ntz").alias("published_at"),
+            F.lit(version).alias("publish_id"))))
+        now = self.current()
+        if any(now[t][0] != r.path for t, r in then.items()):
+            self._publish([(r.run_id, t, r.path, r.row_count, r.partition_cols)
+                           for t, r in then.items()])
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The published version of a table, or None if it was never published."""

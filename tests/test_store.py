@@ -3,6 +3,7 @@
 import pytest
 from test_builders import one_order
 
+from starloom.plans.load_log import load_log, logged_refresh
 from starloom.plans.warehouse import (
     WarehouseCheckError, cascade_reload, refresh_single_table, warehouse_refresh,
     warehouse_status_counts,
@@ -60,3 +61,45 @@ def test_single_table_and_cascade(spark, scratch):
     assert after == {"dim_product": 2, "fact_online_sales": 0}
     assert store.read("fact_online_sales").columns[0] == "order_key"
     assert store.read("fact_online_sales").count() == 0
+
+
+def test_restore_puts_all_tables_back_and_can_be_undone(spark, scratch):
+    store = WarehouseStore(spark, scratch)
+
+    def publish(run, **values):
+        for table, value in values.items():
+            store.stage(run, table, spark.createDataFrame([(value,)], "v int"))
+        return store.publish(run, list(values))
+
+    def state():
+        return {t: path.rsplit("=", 1)[1] for t, (path, *_) in store.current().items()}
+    first = publish("r1", a=1, b=1)
+    second = publish("r2", a=2)
+    third = publish("r3", a=3, b=3)
+    assert store.version() == third
+    store.restore(second)
+    assert state() == {"a": "r2", "b": "r1"}
+    store.restore(third)
+    assert state() == {"a": "r3", "b": "r3"}
+    now = store.version()
+    store.restore(now)
+    with pytest.raises(ValueError):
+        store.restore("never published")
+    assert store.version() == now
+    store.restore(first)
+    assert state() == {"a": "r1", "b": "r1"} and store.read("a").first().v == 1
+
+
+def test_failed_refresh_is_logged_beside_earlier_runs(spark, scratch):
+    src, store = one_order(spark), WarehouseStore(spark, scratch)
+    good = {r.table_name: r for r in logged_refresh(src, store).collect()}
+    fact = good["fact_online_sales"]
+    assert len(good) == 9 and {r.status for r in good.values()} == {"published"}
+    assert (fact.rows_read, fact.rows_written, fact.rows_quarantined, fact.error) == (3, 2, 0, None)
+    # A repeated product id (made up for the test) stops the second run.
+    bad = src.replace(product=src["product"].unionByName(src["product"].limit(1)))
+    failed = logged_refresh(bad, store).collect()
+    assert {(r.status, r.rows_written) for r in failed} == {("failed", 0)} and len(failed) == 9
+    assert all("dim_product" in r.error for r in failed)
+    assert load_log(store).select("run_id").distinct().count() == 2
+    assert store.read("dim_product").count() == 2
