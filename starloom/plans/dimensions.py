@@ -135,13 +135,14 @@ def build_dim_payment_method(src: SourceTables, wide: bool = False) -> DataFrame
     return conform(out, "dim_payment_method", wide)
 
 
-def geography_members(src: SourceTables) -> DataFrame:
-    """Distinct (city, state) pairs of all addresses with their state and country.
+def geography_members(src: SourceTables, pairs: DataFrame | None = None) -> DataFrame:
+    """Distinct (city, state) pairs, by default of all addresses, with their state and country.
 
     Pairs whose state or country is missing are dropped. The distinct runs
     before the joins, so the joins see one row per member.
     """
-    pairs = src["address"].select("city", "state_province_id").distinct()
+    if pairs is None:
+        pairs = src["address"].select("city", "state_province_id").distinct()
     state = src["state_province"].select(
         "state_province_id", "country_region_code", "territory_id")
     country = src["country_region"].select(
@@ -158,9 +159,17 @@ def build_dim_geography(src: SourceTables, wide: bool = False) -> DataFrame:
     within each country and offset by the members of the countries before it,
     so no step orders all members in one task.
     """
-    members = geography_members(src)
-    numbered = grouped_surrogate_key(
+    return geography_dimension(number_geography(geography_members(src)), wide)
+
+
+def number_geography(members: DataFrame) -> DataFrame:
+    """Members with keys 1..n in the order of country code, city and state."""
+    return grouped_surrogate_key(
         members, ["country_region_code", "city", "state_province_id"], "geography_key")
+
+
+def geography_dimension(numbered: DataFrame, wide: bool = False) -> DataFrame:
+    """The geography dimension of members that have their keys."""
     ranked = dense_key(numbered, "country_region_code", "country_key")
     out = ranked.select(
         "geography_key",

@@ -83,7 +83,8 @@ def dependants(table: str) -> list[str]:
     return [t for t in WAREHOUSE_TABLES if t in chosen]
 
 
-def _build_one(name: str, src: SourceTables, dims: dict[str, DataFrame]) -> DataFrame:
+def build_dimension(name: str, src: SourceTables, dims: dict[str, DataFrame]) -> DataFrame:
+    """One dimension; customer looks up the geography in ``dims``."""
     if name == "dim_customer":
         return D.build_dim_customer(src, dims["dim_geography"])
     return DIMENSION_BUILDERS[name](src)
@@ -125,12 +126,12 @@ def rebuild_tables(
     dims: dict[str, DataFrame] = {}
     for name in DIMENSIONS:
         if name in tables:
-            store.stage(run_id, name, _build_one(name, src, dims))
+            store.stage(run_id, name, build_dimension(name, src, dims))
             dims[name] = store.read_staged(run_id, name, WAREHOUSE_SCHEMAS[name])
         elif name in published:
             dims[name] = store.read(name, WAREHOUSE_SCHEMAS[name])
         else:
-            dims[name] = _build_one(name, src, dims)
+            dims[name] = build_dimension(name, src, dims)
     written = [t for t in tables if t != FACT]
     if FACT in tables:
         _stage_fact(store, run_id, src, dims, partition_fact_by_year)
@@ -191,7 +192,7 @@ def cascade_reload(
     spark = src.spark
     run_id = run_id or new_run_id()
     dims = build_dimensions(src) if dimension == "dim_customer" else {}
-    store.stage(run_id, dimension, _build_one(dimension, src, dims))
+    store.stage(run_id, dimension, build_dimension(dimension, src, dims))
     changed = [dimension]
     if dimension in FACT_DIMENSIONS:
         empty = spark.createDataFrame([], WAREHOUSE_SCHEMAS[FACT])

@@ -384,6 +384,26 @@ def insert_select_product(spark, folder):
     return refill(spark, f"t{run}_dim_product")
 
 
+def create_warehouse_tables(spark, folder):
+    """Creates the nine tables in the catalog, fills them, and describes their columns."""
+    from starloom.plans.serving import create_tables, describe_tables, fill_tables
+
+    run = new_run_id().replace("-", "_")
+    create_tables(spark, shared_folder(spark, f"starloom/tables-{run}"), prefix=f"t{run}_")
+    fill_tables(source(spark, folder), prefix=f"t{run}_")
+    return describe_tables(spark, prefix=f"t{run}_")
+
+
+def stable_dimension_keys(spark, folder, watermark=EARLIER):
+    """Loads the rows up to ``watermark``, then all rows; members of the first load keep their keys."""
+    from starloom.plans.stable_keys import reload_with_stable_keys
+
+    src = source(spark, folder)
+    store = fresh_store(spark, "stable-keys")
+    reload_with_stable_keys(src.modified_until(watermark), store)
+    return reload_with_stable_keys(src, store)
+
+
 def snapshot_source_tables(spark, folder):
     from starloom.sources.snapshot import new_snapshot_id, write_snapshot
 

@@ -106,11 +106,6 @@ SOURCE_KEYS: dict[str, tuple[str, ...]] = {
     "ship_method": ("ship_method_id",),
 }
 
-# Source tables too large to read in one piece from a database: read in key ranges.
-LARGE_SOURCE_TABLES: tuple[str, ...] = (
-    "order_header", "order_detail", "credit_card", "sales_customer", "address",
-)
-
 _DEC72 = T.DecimalType(7, 2)
 
 WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {

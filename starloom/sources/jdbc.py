@@ -12,8 +12,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.schemas import LARGE_SOURCE_TABLES, SOURCE_KEYS, SOURCE_SCHEMAS
-
 
 def jdbc_extract(
     spark: SparkSession,
@@ -29,31 +27,23 @@ def jdbc_extract(
 def jdbc_table(
     spark: SparkSession,
     url: str,
-    table: str,
     dbtable: str,
+    range_key: str | None = None,
     properties: Mapping[str, str] | None = None,
     num_partitions: int = 64,
     fetch_size: int = 10000,
 ) -> DataFrame:
-    """Read one source table with its declared schema, in key ranges when it is large.
-
-    ``dbtable`` is the table's name in the database (for example
-    ``Sales.SalesOrderHeader``); columns are selected and cast to the
-    declared schema, so nothing is inferred from the driver's type mapping.
-    """
+    """Read one table under its own column names, in ranges of ``range_key`` if given."""
     props = dict(properties or {})
     reader = (spark.read.format("jdbc").option("url", url).option("dbtable", dbtable)
               .option("fetchsize", str(fetch_size)).options(**props))
-    key = SOURCE_KEYS[table][0]
-    if table in LARGE_SOURCE_TABLES:
+    if range_key:
         bounds = jdbc_extract(
-            spark, url, f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {dbtable}", props
+            spark, url, f"SELECT MIN({range_key}) AS lo, MAX({range_key}) AS hi FROM {dbtable}", props
         ).first()
-        if bounds is not None and bounds["lo"] is not None:
-            reader = (reader.option("partitionColumn", key)
-                      .option("lowerBound", str(bounds["lo"]))
-                      .option("upperBound", str(int(bounds["hi"]) + 1))
+        if bounds is not None and bounds[0] is not None:
+            reader = (reader.option("partitionColumn", range_key)
+                      .option("lowerBound", str(bounds[0]))
+                      .option("upperBound", str(int(bounds[1]) + 1))
                       .option("numPartitions", str(num_partitions)))
-    df = reader.load()
-    schema = SOURCE_SCHEMAS[table]
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return reader.load()
