@@ -29,13 +29,20 @@ def _day(c: str | Column) -> Column:
     return F.to_date(F.col(c) if isinstance(c, str) else c)
 
 
-def distinct_online_headers(src: SourceTables) -> DataFrame:
-    return online_headers(src["order_header"]).distinct()
+def distinct_orders(headers: DataFrame, *columns: str) -> DataFrame:
+    """Each order once, with the given columns only; repeated header rows are copies."""
+    return headers.select("sales_order_id", *columns).distinct()
+
+
+def distinct_lines(src: SourceTables, *columns: str) -> DataFrame:
+    """Each order line once, with its order's id and the given columns only."""
+    return src["order_detail"].select("sales_order_detail_id", "sales_order_id", *columns).distinct()
 
 
 def shipped_before_ordered(src: SourceTables) -> DataFrame:
     """Online orders whose ship date is earlier than their order date."""
-    h = distinct_online_headers(src).where(F.col("ship_date") < F.col("order_date"))
+    early = online_headers(src["order_header"]).where(F.col("ship_date") < F.col("order_date"))
+    h = distinct_orders(early, "sales_order_number", "order_date", "ship_date")
     return h.select("sales_order_id", "sales_order_number", "order_date", "ship_date",
                     F.datediff(_day("order_date"), _day("ship_date")).alias("days_early"))
 
@@ -47,7 +54,8 @@ def shipping_lag_stats(src: SourceTables) -> DataFrame:
     are whole days, so each month is first reduced to a histogram of lags,
     and the median is the first lag whose running count reaches ceil(n / 2).
     """
-    shipped = distinct_online_headers(src).where(F.col("ship_date").isNotNull()).select(
+    online = online_headers(src["order_header"]).where(F.col("ship_date").isNotNull())
+    shipped = distinct_orders(online, "order_date", "ship_date").select(
         F.trunc(_day("order_date"), "month").alias("order_month"),
         F.datediff(_day("ship_date"), _day("order_date")).alias("lag"))
     hist = shipped.groupBy("order_month", "lag").agg(F.count(F.lit(1)).alias("n"))
@@ -68,7 +76,8 @@ def shipping_lag_stats(src: SourceTables) -> DataFrame:
 
 def unshipped_backlog_aging(src: SourceTables) -> DataFrame:
     """Open online orders without a ship date, bucketed by age at the latest order date."""
-    headers = distinct_online_headers(src)
+    headers = distinct_orders(
+        online_headers(src["order_header"]), "order_date", "ship_date", "sub_total")
     as_of = headers.agg(F.max(_day("order_date"))).scalar()
     open_orders = headers.where(F.col("ship_date").isNull()).withColumn(
         "age", F.datediff(as_of, _day("order_date")))
@@ -86,7 +95,7 @@ def unshipped_backlog_aging(src: SourceTables) -> DataFrame:
 
 def channel_mix_by_year(src: SourceTables) -> DataFrame:
     """Orders and stated subtotal per order year and channel, with the channel's share."""
-    headers = src["order_header"].distinct()
+    headers = distinct_orders(src["order_header"], "order_date", "online_order_flag", "sub_total")
     channel = (F.when(F.col("online_order_flag") == F.lit(True), F.lit("Online"))
                .when(F.col("online_order_flag") == F.lit(False), F.lit("In-Store"))
                .otherwise(F.lit("Unknown")))
@@ -208,7 +217,7 @@ def orphan_order_lines(src: SourceTables) -> DataFrame:
 def subtotal_mismatch_orders(src: SourceTables) -> DataFrame:
     """Orders whose stated subtotal differs from the exact sum of their distinct lines."""
     headers = src["order_header"].select("sales_order_id", "sub_total").distinct()
-    line_sums = src["order_detail"].distinct().groupBy("sales_order_id").agg(
+    line_sums = distinct_lines(src, "line_total").groupBy("sales_order_id").agg(
         F.sum(F.coalesce("line_total", F.lit(0))).cast(T.DecimalType(38, 6)).alias("line_sum"))
     joined = headers.join(line_sums, "sales_order_id", "inner")
     differs = F.round("sub_total", 4) != F.round("line_sum", 4)
@@ -220,12 +229,12 @@ def subtotal_mismatch_orders(src: SourceTables) -> DataFrame:
 def late_row_report(src: SourceTables) -> DataFrame:
     """Late header and line counts per order month, next to all rows of the month."""
     late = F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
-    headers = src["order_header"].distinct()
+    headers = distinct_orders(src["order_header"], "order_date", "ship_date", "modified_date")
     h = headers.select(
         F.trunc(_day("order_date"), "month").alias("order_month"),
         (F.col("modified_date") > F.coalesce("ship_date", "order_date") + late).alias("late"))
-    order_dates = headers.select("sales_order_id", "order_date").distinct()
-    lines = src["order_detail"].distinct().select("sales_order_id", "modified_date")
+    order_dates = distinct_orders(src["order_header"], "order_date")
+    lines = distinct_lines(src, "modified_date").select("sales_order_id", "modified_date")
     l = lines.join(order_dates, "sales_order_id", "inner").select(
         F.trunc(_day("order_date"), "month").alias("order_month"),
         (F.col("modified_date") > F.col("order_date") + late).alias("late"))
@@ -257,8 +266,8 @@ def missing_product_keys(src: SourceTables, k: int = 10) -> DataFrame:
 
 def distinct_online_lines(src: SourceTables) -> DataFrame:
     """Distinct order lines of online orders (exact repeats once on both sides)."""
-    headers = online_headers(src["order_header"]).distinct().select("sales_order_id")
-    return src["order_detail"].distinct().join(headers, "sales_order_id", "left_semi")
+    headers = online_headers(src["order_header"]).select("sales_order_id")
+    return distinct_lines(src).join(headers, "sales_order_id", "left_semi")
 
 
 __all__ = [
