@@ -180,7 +180,7 @@ def _cut_out(length: int):
 def _pieces_at(whole: DataFrame, places: DataFrame, length: int) -> DataFrame:
     """The bytes around each anchor of a document's ``places``."""
     data = F.col("text").cast("binary")
-    return (whole.join(places, whole.doc_id.eqNullSafe(places.of_doc))
+    return (whole.join(places, F.struct(whole.doc_id) == places.of_doc)
             .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(
                 p.anchor.alias("anchor"), p["at"].alias("at"), p.strings.alias("strings"),
                 F.substring(data, p["at"] + 1, p.strings + (length - 1)).alias("around")))).alias("p"))
@@ -195,22 +195,24 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE) ->
     ``doc_id``, null first. Rows that repeat another are one document, answered alike; of rows
     that share a ``doc_id`` with different texts, each also loses what the others lose.
     """
+    # Documents are matched by a struct of their id: null ids are equal in it, and rows grouped
+    # by it already lie where the join needs them.
     whole = texts(docs)
     anchors = whole.mapInArrow(_find_anchors(length, piece),
                                "anchor long, doc_id long, at int, strings int")
     repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     places = (anchors.join(repeated, "anchor")
-              .groupBy(F.col("doc_id").alias("of_doc"))
+              .groupBy(F.struct("doc_id").alias("of_doc"))
               .agg(F.collect_list(F.struct("anchor", "at", "strings")).alias("places")))
     around = (_pieces_at(whole, places, length)
               .select("doc_id", "anchor", "at", "strings", F.xxhash64("around").alias("around_hash")))
-    place = F.struct("doc_id", "at")
-    distinct = (around.groupBy("anchor", "around_hash")
-                .agg(F.min(place).alias("first"), F.max("strings").alias("strings")))
-    several = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    place = F.struct("doc_id", "at", "strings")
+    # One column, used by all that follows, so that a single shuffle serves them.
+    distinct = around.groupBy("anchor", "around_hash").agg(F.min(place).alias("first"))
+    several = distinct.groupBy("anchor").agg(F.count("first").alias("n")).where("n > 1").select("anchor")
     differing = (distinct.join(several, "anchor")
-                 .groupBy(F.col("first.doc_id").alias("of_doc"))
-                 .agg(F.collect_list(F.struct("anchor", "first.at", "strings")).alias("places")))
+                 .groupBy(F.struct("first.doc_id").alias("of_doc"))
+                 .agg(F.collect_list(F.struct("anchor", "first.at", "first.strings")).alias("places")))
     earlier = (_pieces_at(whole, differing, length)
                .select("anchor", F.xxhash64("around").alias("around_hash"), "around", "doc_id", "at")
                .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "at")
@@ -224,10 +226,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE) ->
     all_of_it = F.array(F.struct(F.lit(0).alias("from"), F.col("strings").alias("to")))
     gone = own.select("doc_id", "at", F.explode(
         F.when(place.eqNullSafe(F.col("first")), F.col("runs")).otherwise(all_of_it)).alias("run"))
-    by_doc = (gone.groupBy(F.col("doc_id").alias("of_doc"))
+    by_doc = (gone.groupBy(F.struct("doc_id").alias("of_doc"))
               .agg(F.collect_list(F.struct((F.col("at") + F.col("run.from")).alias("from"),
                                            (F.col("at") + F.col("run.to")).alias("to"))).alias("runs")))
-    return (whole.join(by_doc, whole.doc_id.eqNullSafe(by_doc.of_doc), "left")
+    return (whole.join(by_doc, F.struct(whole.doc_id) == by_doc.of_doc, "left")
             .select("doc_id", "text", "runs")
             .mapInArrow(_cut_out(length), "doc_id long, n_bytes long, "
                         "removed array<struct<start: long, end: long>>, kept binary"))
