@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.tables import texts
@@ -104,8 +104,8 @@ def _find_anchors(length: int, piece: int):
             doc = b.column(0).take(pa.array(np.repeat(np.arange(len(rows)), sizes)))
             anchor, at, strings = (np.concatenate(c) for c in zip(*rows))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), doc, pa.array(at.astype(np.int32)),
-                 pa.array(strings.astype(np.int32))], names=["anchor", "doc_id", "at", "strings"])
+                [pa.array(anchor.view(np.int64)), doc, pa.array(at * length + strings - 1)],
+                names=["anchor", "doc_id", "spot"])
     return found
 
 
@@ -177,13 +177,24 @@ def _cut_out(length: int):
     return kept
 
 
+def _at(spot: Column, length: int) -> Column:
+    """Where the first string of an anchor's spot starts."""
+    return F.floor(spot / length).cast("int")
+
+
+def _strings(spot: Column, length: int) -> Column:
+    """How many strings an anchor's spot has."""
+    return (spot % length + 1).cast("int")
+
+
 def _pieces_at(whole: DataFrame, places: DataFrame, length: int) -> DataFrame:
     """The bytes around each anchor of a document's ``places``."""
     data = F.col("text").cast("binary")
     return (whole.join(places, F.struct(whole.doc_id) == places.of_doc)
             .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(
-                p.anchor.alias("anchor"), p["at"].alias("at"), p.strings.alias("strings"),
-                F.substring(data, p["at"] + 1, p.strings + (length - 1)).alias("around")))).alias("p"))
+                p.anchor.alias("anchor"), p.spot.alias("spot"),
+                F.substring(data, _at(p.spot, length) + 1, _strings(p.spot, length) + (length - 1))
+                .alias("around")))).alias("p"))
             .select("doc_id", "p.*"))
 
 
@@ -195,36 +206,37 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE) ->
     ``doc_id``, null first. Rows that repeat another are one document, answered alike; of rows
     that share a ``doc_id`` with different texts, each also loses what the others lose.
     """
-    # Documents are matched by a struct of their id: null ids are equal in it, and rows grouped
+    # A spot is an anchor's first string and its number of strings in one number, which the
+    # largest shuffles carry. Documents are matched by a struct of their id: null ids are equal in it, and rows grouped
     # by it already lie where the join needs them.
     whole = texts(docs)
     anchors = whole.mapInArrow(_find_anchors(length, piece),
-                               "anchor long, doc_id long, at int, strings int")
+                               "anchor long, doc_id long, spot long")
     repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     places = (anchors.join(repeated, "anchor")
               .groupBy(F.struct("doc_id").alias("of_doc"))
-              .agg(F.collect_list(F.struct("anchor", "at", "strings")).alias("places")))
+              .agg(F.collect_list(F.struct("anchor", "spot")).alias("places")))
     around = (_pieces_at(whole, places, length)
-              .select("doc_id", "anchor", "at", "strings", F.xxhash64("around").alias("around_hash")))
-    place = F.struct("doc_id", "at", "strings")
+              .select("doc_id", "anchor", "spot", F.xxhash64("around").alias("around_hash")))
+    place = F.struct("doc_id", "spot")
     # One column, used by all that follows, so that a single shuffle serves them.
     distinct = around.groupBy("anchor", "around_hash").agg(F.min(place).alias("first"))
     several = distinct.groupBy("anchor").agg(F.count("first").alias("n")).where("n > 1").select("anchor")
     differing = (distinct.join(several, "anchor")
                  .groupBy(F.struct("first.doc_id").alias("of_doc"))
-                 .agg(F.collect_list(F.struct("anchor", "first.at", "first.strings")).alias("places")))
+                 .agg(F.collect_list(F.struct("anchor", "first.spot")).alias("places")))
     earlier = (_pieces_at(whole, differing, length)
-               .select("anchor", F.xxhash64("around").alias("around_hash"), "around", "doc_id", "at")
-               .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "at")
+               .select("anchor", F.xxhash64("around").alias("around_hash"), "around", "doc_id", "spot")
+               .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "spot")
                .mapInArrow(_look_up(length), "anchor long, around_hash long, `from` int, `to` int")
                .groupBy("anchor", "around_hash")
                .agg(F.collect_list(F.struct("from", "to")).alias("runs")))
     known = distinct.select("anchor", "around_hash", "first").join(
         earlier, ["anchor", "around_hash"], "left")
-    own = (around.select("anchor", "around_hash", "doc_id", "at", "strings")
+    own = (around.select("anchor", "around_hash", "doc_id", "spot")
            .join(known, ["anchor", "around_hash"]))
-    all_of_it = F.array(F.struct(F.lit(0).alias("from"), F.col("strings").alias("to")))
-    gone = own.select("doc_id", "at", F.explode(
+    all_of_it = F.array(F.struct(F.lit(0).alias("from"), _strings(F.col("spot"), length).alias("to")))
+    gone = own.select("doc_id", _at(F.col("spot"), length).alias("at"), F.explode(
         F.when(place.eqNullSafe(F.col("first")), F.col("runs")).otherwise(all_of_it)).alias("run"))
     by_doc = (gone.groupBy(F.struct("doc_id").alias("of_doc"))
               .agg(F.collect_list(F.struct((F.col("at") + F.col("run.from")).alias("from"),
