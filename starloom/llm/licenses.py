@@ -1,12 +1,14 @@
 """License notices in texts, found by an exact set-similarity join with templates.
 
-The text blocks are lines. A template is found in a block that has at least the share
-``CONTAINMENT`` of its distinct words. Words are ordered from rare to frequent by their
-counts in all blocks. A block that shares enough words with a template must have one of
-the template's rarest words (prefix filter), enough words at all (length filter), and
-enough words left after the first shared one (position filter); only pairs that pass
-are joined, and the join then counts their shared words. No block that meets the
-threshold is missed.
+The text blocks are overlapping windows over the words of the whole text, so a notice may
+wrap over lines. Each is twice as long as the longest template, and the next one starts half
+a template length later; a notice lies whole in a block even with half as many words again
+in between. A template is found in a block that has at least the share ``CONTAINMENT`` of its
+distinct words. Words are ordered from rare to frequent by their counts in all blocks. A
+block that shares enough words with a template must have one of the template's rarest words
+(prefix filter), enough words at all (length filter), and enough words left after the first
+shared one (position filter); only pairs that pass are joined, and the join then counts their
+shared words. No block that meets the threshold is missed.
 
 Besides, fixed phrases are counted where their words stand consecutively. Everything
 is DataFrame functions; templates and their words are the only broadcast data, and
@@ -58,6 +60,12 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(lower_ascii(text), f"{BETWEEN}+"), lambda w: w != "")
 
 
+def windows(words: Column, length: int, step: int) -> Column:
+    """Stretches of ``length`` words, one from every ``step``-th word on, up to the last word."""
+    last = F.greatest(F.size(words) - length + step, F.lit(1))
+    return F.transform(F.sequence(F.lit(1), last, F.lit(step)), lambda at: F.slice(words, at, length))
+
+
 def phrase_pattern(phrase: str) -> str:
     """Places where the words of a phrase stand consecutively, in either case."""
     return f"(?i)(?<!{WORD})" + f"{BETWEEN}+".join(phrase.split()) + f"(?!{WORD})"
@@ -92,12 +100,14 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES,
     split = {label: sorted({*_plain_words(text)}) for label, text in templates.items()}
     known = F.lit(sorted({w for words in split.values() for w in words})).cast("array<string>")
     least = {label: math.ceil(containment * len(words) - 1e-9) for label, words in split.items()}
+    longest = max((len(_plain_words(text)) for text in templates.values()), default=1)
     n_words = count_words(F.col("text"))
+    stretches = windows(F.col("words"), 2 * longest, max(1, longest // 2))
     summary = settle(
-        texts(docs).withColumn("n_words", n_words.cast("long")).select(
+        texts(docs).withColumns({"n_words": n_words.cast("long"), "words": words_of(F.col("text"))}).select(
             F.monotonically_increasing_id().alias("row"), "doc_id", "n_words",
             phrase_places(F.col("text"), F.col("n_words"), phrases).alias("places"),
-            F.filter(F.transform(F.split("text", "\n"), lambda line: F.array_intersect(words_of(line), known)),
+            F.filter(F.transform(stretches, lambda block: F.array_intersect(block, known)),
                      lambda shared: F.size(shared) > 0).alias("blocks")),
         f"{run_folder(spark, 'licenses')}/blocks")
     blocks = summary.select("row", F.posexplode("blocks").alias("block", "words"))

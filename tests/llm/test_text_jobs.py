@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 from collections import defaultdict
 
 import numpy as np
@@ -175,6 +176,24 @@ def test_notices_and_phrases(spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_notices_wrapped_over_lines(spark):
+    random.seed(6)
+    filler = ["stone", "river", "bridge", "cold", "runs"]
+    docs, expected = [], {}
+    for label, text in licenses.TEMPLATES.items():
+        for before in range(0, 60, 7):  # wherever a notice starts, as a comment of short lines
+            lines = textwrap.wrap(text, 30)
+            expected[len(docs)] = label
+            docs.append((len(docs), "\n".join([" ".join(random.choices(filler, k=before)), *(f" * {s}" for s in lines),
+                                              " ".join(random.choices(filler, k=50))])))
+    found = licenses.find_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert len(found) == len(docs)
+    for r in found:
+        assert {n.label: n.share for n in r.notices}.get(expected[r.doc_id]) == 1.0, docs[r.doc_id]
+    apart = spark.createDataFrame([(1, "all " + "stone " * 60 + "rights " + "stone " * 60 + "reserved")], "doc_id long, text string")
+    assert not licenses.find_licenses(apart).first().notices
+
+
 def test_weighted_fingerprints(docs, rows, empty):
     found = {r.doc_id: r for r in weighted_fingerprints.compare_with_next(docs).collect()}
     assert len(found) == len({d for d, _ in rows})
