@@ -4,8 +4,9 @@ A pseudo-random rotation (three rounds of sign flips and a Hadamard transform) t
 unit vector, and the signed axis nearest to it is its bucket. Each of several tables has
 a rotation of its own. A query looks into the buckets of its nearest axes in every table,
 and what it meets there is ranked by the exact inner product of the original vectors.
-Where lengths differ, an additional coordinate makes all vectors equally long without
-changing any inner product with a query.
+Where lengths differ, vectors are split into bands of similar length, each with buckets of
+its own. A longer vector has a large inner product even at a wider angle, so a query looks
+into more buckets of the longer bands and fewer of the shorter ones.
 
 Equal vectors are one row with their smallest ids, as many as an answer can use. Buckets
 are cut into blocks of bounded size, so neither a common vector nor a full bucket lands in
@@ -14,8 +15,8 @@ one task. A query that finds too few candidates is compared with all blocks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,10 @@ from pyspark.sql import functions as F
 from starloom.llm.tables import run_folder, settle
 
 TABLES = 4         #: independent rotations
-PROBED = 0.25      #: share of a table's buckets that a query looks into
+PROBED = 0.25      #: share of a table's buckets that a query looks into, by the vectors in their bands
+BANDS = 12         #: bands of length at most; the last one has all shorter vectors
+BAND = 1.5         #: longest to shortest length in a band
+REACH = 2.4        #: how far vectors lie from their bucket's axis, in typical coordinates of a unit vector
 BLOCK = 20_000     #: vectors of a bucket compared in one task
 SEED = 7
 
@@ -57,33 +61,56 @@ def matrix(column: pa.ListArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
 
 
-def _hash(longest: float, extra: bool, tables: int, probes: int):
-    """Adds to each vector the buckets that it lies in, or that a query looks into (probes > 0)."""
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            if not b.num_rows:
-                continue
-            rows = matrix(b.column("vector"))
-            norms = np.linalg.norm(rows, axis=1)
-            unit = rows / longest if extra and not probes else rows / norms[:, None]
-            width = 1 << int(np.ceil(np.log2(unit.shape[1] + extra)))
-            padded = np.zeros((len(unit), width))
-            padded[:, :unit.shape[1]] = unit
-            if extra and not probes:
-                padded[:, unit.shape[1]] = np.sqrt(np.maximum(0, 1 - (norms / longest)**2))
-            buckets = []
-            for table in range(tables):
-                scores = axis_scores(padded, table)
-                nearest = np.argpartition(-scores, probes - 1, axis=1)[:, :probes] if probes \
-                    else scores.argmax(axis=1)[:, None]
-                buckets.append(nearest + table * scores.shape[1])
-            flat = np.concatenate(buckets, axis=1)
-            lists = pa.ListArray.from_arrays(
-                np.arange(0, flat.size + 1, flat.shape[1], dtype=np.int32), pa.array(flat.ravel(), pa.int32()))
-            yield pa.RecordBatch.from_arrays([*b.columns, lists], names=[*b.schema.names, "buckets"])
-
-    return hashed
+def _unit(rows: np.ndarray) -> np.ndarray:
+    """Rows of length 1, filled up with zeros to a width that is a power of two."""
+    padded = np.zeros((len(rows), 1 << int(np.ceil(np.log2(rows.shape[1])))))
+    padded[:, :rows.shape[1]] = rows / np.linalg.norm(rows, axis=1)[:, None]
+    return padded
+
+
+def own_buckets(rows: np.ndarray, bands: np.ndarray, tables: int) -> list[np.ndarray]:
+    """The bucket of each vector in every table."""
+    unit = _unit(rows)
+    axes = 2 * unit.shape[1]
+    nearest = [axis_scores(unit, table).argmax(axis=1) for table in range(tables)]
+    return list(np.stack([(table * BANDS + bands) * axes + axis for table, axis in enumerate(nearest)], axis=1))
+
+
+def probed_buckets(rows: np.ndarray, shares: dict[int, float], tables: int, probed: float) -> list[np.ndarray]:
+    """The buckets that each query looks into; ``shares`` has each band's share of the vectors.
+
+    Buckets come by the inner product that their best vectors can have, until their bands'
+    shares add up to ``probed``.
+    """
+    unit = _unit(rows)
+    axes = 2 * unit.shape[1]
+    bands = np.array(sorted(shares))
+    lengths = BAND ** -bands.astype(float)
+    weights = np.repeat([shares[band] / axes for band in bands], axes)
+    names = (bands[:, None] * axes + np.arange(axes)).ravel()
+    found: list[np.ndarray] = []
+    for at in range(0, len(unit), 256):
+        parts = []
+        for table in range(tables):
+            scores = axis_scores(unit[at:at + 256], table) + REACH / np.sqrt(unit.shape[1])
+            order = np.argsort(-(lengths[:, None] * scores[:, None, :]).reshape(len(scores), -1), axis=1)
+            before = np.cumsum(weights[order], axis=1) - weights[order]
+            chosen = before < probed - 1e-9
+            chosen[:, 0] = True
+            parts.append([table * BANDS * axes + names[o[c]] for o, c in zip(order, chosen)])
+        found += [np.concatenate(lists) for lists in zip(*parts)]
+    return found
+
+
+def _with_buckets(batches: Iterator[pa.RecordBatch],
+                  find: Callable[[pa.RecordBatch], list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Adds to each row the list of buckets that ``find`` gives for it."""
+    for b in batches:
+        if b.num_rows:
+            lists = find(b)
+            ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
+            buckets = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(lists), pa.int32()))
+            yield pa.RecordBatch.from_arrays([*b.columns, buckets], names=[*b.schema.names, "buckets"])
 
 
 def compare(most: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
@@ -158,15 +185,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20, tables
     asked = (queries.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
              .where(_is_sound() & (F.size("vector") == size)).distinct())
     named = settle(asked.groupBy("vector").agg(F.min("vec_id").alias("query")), f"{folder}/queries")
-    squares = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
-    longest, shortest = index.agg(F.max(F.sqrt(squares)), F.min(F.sqrt(squares))).first()
-    longest, shortest = longest or 1.0, shortest or 1.0
-    extra = shortest < 0.999 * longest
-    axes = 2 << int(np.ceil(np.log2(max(1, size + extra))))
-    hashed = partial(_hash, longest, extra, tables)
-    there = index.mapInArrow(hashed(0), "vector array<double>, ids array<long>, buckets array<int>")
-    looking = named.mapInArrow(hashed(max(1, round(probed * axes))),
-                               "vector array<double>, query long, buckets array<int>")
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
+    longest = index.agg(F.max(length)).first()[0] or 1.0
+    steps = F.floor((F.log(F.lit(longest)) - F.log(length)) / math.log(BAND))
+    banded = index.withColumn("band", F.least(steps, F.lit(BANDS - 1)).cast("int"))
+    counts = {r.band: r["count"] for r in banded.groupBy("band").count().collect()}  # BANDS rows at most
+    shares = {band: n / sum(counts.values()) for band, n in counts.items()} or {0: 1.0}
+    there = banded.mapInArrow(
+        lambda batches: _with_buckets(batches, lambda b: own_buckets(
+            matrix(b.column("vector")), b.column("band").to_numpy(), tables)),
+        "vector array<double>, ids array<long>, band int, buckets array<int>")
+    looking = named.mapInArrow(
+        lambda batches: _with_buckets(batches, lambda b: probed_buckets(
+            matrix(b.column("vector")), shares, tables, probed)),
+        "vector array<double>, query long, buckets array<int>")
     in_bucket = F.explode("buckets").alias("bucket")
     found = settle(_best(_search(looking.select("query", "vector", in_bucket),
                                  there.select("ids", "vector", in_bucket), most, block), most),

@@ -221,3 +221,22 @@ def test_nearest_vectors_against_all_pairs(spark):
     assert hits >= 0.9 * 500 and set(found) == set(range(0, 400, 8))
     few = spark.createDataFrame(table[:3], df.schema)
     assert neighbours.nearest(few, few).count() == 6 and neighbours.nearest(df.limit(0), df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("lengths", ["one long", "spread", "wide"])
+def test_nearest_vectors_of_unequal_lengths(spark, lengths):
+    random = np.random.default_rng(8)
+    data = random.normal(size=(2000, 64))
+    data /= np.linalg.norm(data, axis=1)[:, None]
+    if lengths == "one long":
+        data[77] *= 3
+    else:
+        data *= np.exp(random.normal(0, 0.3 if lengths == "spread" else 1, 2000))[:, None]
+    df = spark.createDataFrame(list(enumerate(data.tolist())), "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for r in neighbours.nearest(df, df.where("vec_id % 20 = 0")).collect():
+        found[r.query_id].add(r.vec_id)
+    scores = data[::20] @ data.T
+    scores[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    hits = sum(len(found[20 * i] & {*best}) for i, best in enumerate(np.argsort(-scores, axis=1)[:, :20].tolist()))
+    assert hits >= 0.9 * 2000
