@@ -48,16 +48,17 @@ def fingerprint(text: str, shingle: int = SHINGLE, seed: int = SEED) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a 64-bit integer) of each whole text."""
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE, *more: str) -> DataFrame:
+    """``doc_id`` and ``fingerprint`` (a 64-bit integer) of each whole text, with further long columns."""
+    names = ["doc_id", "fingerprint", *more]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             values = [fingerprint(t.as_py(), shingle) for t in b.column(1)]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(values, pa.int64())],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(values, pa.int64()), *b.columns[2:]],
+                                             names=names)
 
-    return texts(docs).mapInArrow(hashed, "doc_id long, fingerprint long")
+    return texts(docs, *more).mapInArrow(hashed, ", ".join(f"{name} long" for name in names))
 
 
 def signed(value: int) -> int:
@@ -138,6 +139,25 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE,
     return name_groups(prints, groups, folder)
 
 
+def first_of_groups(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group, that with the smallest ``doc_id``.
+
+    Rows that share a ``doc_id`` but not a group are answered apart. Rows without a
+    ``doc_id`` link others but are left out.
+    """
+    folder = run_folder(docs.sparkSession, "firsts")
+    keyed = docs.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+    prints = settle(fingerprints(keyed, shingle, "text_key"), f"{folder}/documents")
+    groups = link_fingerprints(prints.select("fingerprint").distinct(), distance)
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
+    smallest = prints.groupBy("fingerprint").agg(F.min(named).alias("first"))
+    first = (smallest.join(groups, smallest.fingerprint == groups.node, "left")
+             .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first"))
+             .select("first.*"))
+    return (keyed.join(first, ["doc_id", "text_key"], "left_semi")
+            .dropDuplicates(["doc_id", "text_key"]).select(*docs.columns))
+
+
 def name_groups(prints: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
     """Name each group of fingerprints after its smallest document."""
     smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starloom.llm import (
     bpe, components, licenses, line_runs, neighbours, packing, personal_data, repeats, simhash, token_columns,
     toxicity, weighted_fingerprints)
@@ -126,6 +127,14 @@ def test_near_duplicate_groups_take_odd_rows(docs, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    a, b, c, d = (" ".join(f"{word}{i}" for i in range(40)) for word in ("stone", "river", "bridge", "cold"))
+    rows = [(1, a), (3, a), (3, b), (5, c), (5, d), (5, d), (6, d.upper()), (None, a), (7, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, a), (3, b), (5, c), (5, d), (None, a), (7, None)]))
+
+
 def test_repeated_strings_go_where_they_start_earlier(docs, rows, empty):
     texts = {d: (t or "").encode() for d, t in rows if d is not None}
     seen, expected = {"a text without an id".encode()}, {}
