@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
-    licenses, line_runs, neighbours, packing, personal_data, repeats, simhash, token_columns, toxicity,
-    weighted_fingerprints)
-from starloom.llm.tables import read_table
+    licenses, line_runs, merkle, neighbours, packing, personal_data, repeats, simhash, token_columns, toxicity,
+    weighted_fingerprints, whitening)
+from starloom.llm.tables import read_table, run_folder, settle
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -127,3 +127,39 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
               for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(_written("base_spans"), 256).alias("base_sha256"),
                         _written("spans").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 strongest components of all of them, one row for each component."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    fitted = whitening.fit(vectors)
+    whitened = settle(whitening.whiten(vectors, fitted).drop("embedding"),
+                      run_folder(spark, "whitening"))
+    error = whitening.identity_error(whitened, fitted)
+    rows = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*[F.lit(float(e)) for e in fitted.explained]).cast("array<double>")
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.rows).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of the documents, each checked against its root.
+
+    To show that the check tells, one document in seven is checked as if a character had been
+    added to its count.
+    """
+    docs = read_table(spark, folder, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+
+    def leaf(n_chars: Column | str) -> Column:
+        return merkle.digest("doc_id", "source", "lang", n_chars, "text")
+
+    leaves = docs.select("doc_id", "lang", leaf("n_chars").alias("leaf"),
+                         F.when(changed, leaf(F.col("n_chars") + 1)).alias("tampered"))
+    proofs = merkle.manifest(leaves, "lang", "doc_id")
+    folded = merkle.fold(F.coalesce("tampered", "leaf"), "path")
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings("path"), 256).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
