@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
-    licenses, line_runs, merkle, neighbours, packing, personal_data, repeats, simhash, token_columns, toxicity,
-    weighted_fingerprints, whitening)
+    licenses, line_runs, merkle, neighbours, packing, personal_data, quality, repeats, simhash, token_columns,
+    toxicity, weighted_fingerprints, whitening)
 from starloom.llm.tables import read_table, run_folder, settle
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -163,3 +163,13 @@ def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
     return proofs.select(
         "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings("path"), 256).alias("proof_sha256"),
         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document; a fifth of the documents, by a hash of the id, is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    scored = quality.score_documents(docs, quality.train_on_labels(docs, labels))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
