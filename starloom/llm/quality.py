@@ -49,7 +49,9 @@ MEASURES = (
 
 
 def measure(text: str) -> list[float]:
-    """The measures of a text in the order of ``MEASURES``; an empty one has zeros."""
+    """The measures of a text in the order of ``MEASURES``; one without words has zeros."""
+    if not text.strip():
+        return [0.0] * len(MEASURES)
     words, lines = Counter(), Counter()
     for line in text.split("\n"):
         words.update(line.split())
@@ -60,10 +62,10 @@ def measure(text: str) -> list[float]:
     digits = sum(n for c, n in solid.items() if c.isdigit())
     capitals = sum(n for c, n in solid.items() if c.isupper())
     symbols = max((n for c, n in solid.items() if not c.isalnum()), default=0)
-    all_words, all_solid = max(words.total(), 1), max(sum(solid.values()), 1)
+    all_words, all_solid = words.total(), sum(solid.values())
     return [
         np.log1p(len(text)), all_solid / all_words, len(words) / all_words,
-        max(words.values(), default=0) / all_words,
+        max(words.values()) / all_words,
         sum(n for w, n in words.items() if len(w) <= 3) / all_words,
         sum(n for w, n in words.items() if w.isalpha()) / all_words,
         letters / all_solid, capitals / max(letters, 1), digits / all_solid, symbols / all_solid,
@@ -209,8 +211,8 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with a ``score`` from 0 to 1 for each whole text; null and empty texts are scored
-    by their measures, all zero. A column named ``score`` is replaced."""
+    """``docs`` with a ``score`` from 0 to 1 for each whole text; null and empty texts have
+    measures of zero. A column named ``score`` is replaced."""
     plain = docs.drop("score")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
