@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.plans.fact import build_fact_online_sales
+from starloom.plans.sql_guard import ensure_read_only
 from starloom.plans.warehouse import FACT, build_dimension
 from starloom.schemas import WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES, required_columns
 from starloom.sources.csv_export import export_csv, read_csv_export
@@ -133,43 +133,6 @@ def insert_select_product(spark: SparkSession, target: str) -> DataFrame:
     return spark.table(target)
 
 
-# Statements that read; anything else could change data or the session.
-_READ_ONLY_START = re.compile(r"^\s*(\(\s*)*(SELECT|WITH|VALUES|TABLE|FROM)\b", re.IGNORECASE)
-#: Literals, quoted names and comments; one pattern, so that none is looked for inside another.
-_QUOTED = re.compile(
-    r"\b[rR](?:'[^']*'|\"[^\"]*\")|'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`"
-    r"|--[^\n]*|/\*.*?\*/", re.DOTALL)
-#: A query can end in a write, after its WITH or FROM clause, but only outside parentheses.
-_WRITE = re.compile(
-    r"\b(INSERT\s+(INTO|OVERWRITE)|MERGE\s+INTO|DELETE\s+FROM|UPDATE\s+\S+\s+SET)\b", re.IGNORECASE)
-
-
-def _outer_words(sql: str) -> str:
-    """The statement without what stands in parentheses."""
-    depth, out = 0, []
-    for c in sql:
-        depth += c == "("
-        if not depth:
-            out.append(c)
-        elif c == ")":
-            depth -= 1
-            out.append(" ")
-    return "".join(out)
-
-
-def ensure_read_only(sql: str) -> None:
-    """Raise ``ValueError`` unless the statement is a single query that only reads.
-
-    This is a guard on the statement's words, checked before Spark sees it,
-    because Spark runs commands as soon as they are submitted.
-    """
-    bare = _QUOTED.sub(lambda m: " " if m[0][:2] in ("--", "/*") else "x", sql).strip().rstrip(";")
-    if ";" in bare:
-        raise ValueError("only a single statement is allowed")
-    if not _READ_ONLY_START.match(bare) or _WRITE.search(_outer_words(bare)):
-        raise ValueError("only read-only queries are allowed")
-
-
 def sql_to_json(spark: SparkSession, sql: str) -> DataFrame:
     """Run a read-only query over registered views; one JSON object per result row.
 
@@ -177,7 +140,7 @@ def sql_to_json(spark: SparkSession, sql: str) -> DataFrame:
     timestamps are ISO text and decimals keep their scale. The rows keep
     the query's order. Failures raise; nothing runs for a refused statement.
     """
-    ensure_read_only(sql)
+    ensure_read_only(spark, sql)
     result = spark.sql(sql)
     options = {"ignoreNullFields": "false",
                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",

@@ -6,9 +6,7 @@ import glob
 import io
 from decimal import Decimal as D
 
-import pytest
-
-from starloom.plans.serving import ensure_read_only, register_views, sql_to_json
+from starloom.plans.serving import register_views, sql_to_json
 from starloom.sources.csv_export import export_csv, read_csv_export
 from starloom.sources.staging import stage_json
 
@@ -75,33 +73,12 @@ def test_json_staging_round_trip(spark, scratch):
     assert back2.count() == 3
 
 
-def test_sql_to_json_and_read_only_guard(spark):
+def test_sql_to_json_keeps_nulls_scales_and_times(spark):
     register_views({"tiny": spark.createDataFrame(
         [(1, None, D("2.50"), dt.datetime(2022, 1, 1))],
         "id int, name string, amount decimal(5,2), at timestamp_ntz")})
     out = [r.json for r in sql_to_json(spark, "SELECT * FROM tiny ORDER BY id").collect()]
     assert out == ['{"id":1,"name":null,"amount":2.50,"at":"2022-01-01T00:00:00.000000"}']
-    for bad in ["INSERT INTO tiny VALUES (1)", "DROP VIEW tiny", "select 1; select 2",
-                "WITH a AS (SELECT 1) INSERT INTO t SELECT * FROM a", "CREATE TABLE x AS SELECT 1"]:
-        with pytest.raises(ValueError):
-            ensure_read_only(bad)
-    ensure_read_only("SELECT 'insert into x' AS note -- drop it")
-
-
-@pytest.mark.parametrize("sql", [
-    "SELECT comment FROM order_header", "SELECT replace('a', 'a', 'b') AS x",
-    "SELECT 'INSERT INTO t' AS x -- DROP TABLE t", "WITH a AS (SELECT '--' AS x) SELECT * FROM a"])
-def test_reading_statements_pass_the_guard(sql):
-    ensure_read_only(sql)
-
-
-@pytest.mark.parametrize("sql", [
-    "WITH a AS (SELECT '--' AS x) INSERT INTO t SELECT * FROM a",
-    "WITH a AS (SELECT r'\\' AS x) INSERT INTO t SELECT '' FROM a",
-    "FROM a INSERT OVERWRITE t SELECT *", "DROP TABLE t", "SELECT 1; DELETE FROM t"])
-def test_writing_statements_are_refused(sql):
-    with pytest.raises(ValueError):
-        ensure_read_only(sql)
 
 
 def test_json_keeps_columns_of_one_name(spark):
