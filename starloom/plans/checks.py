@@ -26,10 +26,6 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _empty(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.createDataFrame([], ddl)
-
-
 def key_text(df: DataFrame, cols) -> Column:
     """A key as text: integers in decimal, timestamps with microseconds, '|' between
     parts and NULL as ''."""
@@ -170,38 +166,60 @@ def foreign_key_orphans(
         "fk_column", "key_value", "line_count")
 
 
+def _gate_entries(df: DataFrame, table: str) -> DataFrame:
+    """What a table's rows say to the gate: the keys they have, the keys they use and the
+    required columns they leave NULL."""
+    key = WAREHOUSE_KEYS[table]
+    used = FACT_FOREIGN_KEYS if table == "fact_online_sales" else {}
+
+    def entry(of: str, use: str, number: Column | None = None, text: Column | None = None) -> Column:
+        return F.struct(F.lit(of).alias("table_name"), F.lit(use).alias("use"),
+                        (F.lit(None) if number is None else number).cast("long").alias("number"),
+                        (F.lit(None) if text is None else text).cast("string").alias("text"))
+    own = entry(table, "key", F.col(key[-1]), F.col(key[0]) if len(key) > 1 else F.lit(""))
+    entries = [F.when(F.col(fk).isNotNull(), entry(dim, fk, F.col(fk), F.lit("")))
+               for fk, (dim, _) in used.items()]
+    entries += [F.when(F.col(c).isNull(), entry(table, "required", text=F.lit(c)))
+                for c in required_columns(table)]
+    rows = df.select(F.explode(F.array(own, *entries)).alias("entry"))
+    return rows.where(F.col("entry").isNotNull()).select("entry.*")
+
+
 def warehouse_gate(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All reasons not to publish a set of warehouse tables, one row each.
 
     Empty tables, NULL or repeated keys, NULL required columns and fact keys
     without a dimension row. An empty result means the tables may be published.
+
+    Each table is read once. Its rows turn into small entries that are counted by table
+    and value; a dimension's keys and the fact's uses of them meet in the same group, so no join
+    is needed, and counting starts before the shuffle.
     """
     spark = next(iter(tables.values())).sparkSession
-    problems = []
-    empty = check_not_empty(tables).where(~F.col("passed")).select(
-        "table_name", F.lit("empty table").alias("problem"),
-        F.lit(1).cast("long").alias("violations"))
-    problems.append(empty)
-    for table, key in WAREHOUSE_KEYS.items():
-        if table in tables:
-            pk = primary_key_violations(tables[table], table, key)
-            problems.append(pk.groupBy("table_name").agg(
-                F.lit("null or repeated key").alias("problem"),
-                F.count(F.lit(1)).alias("violations")))
-    required = check_required_columns(tables).where(
-        (F.col("rule") != "not_blank") & (F.col("violations") > 0)).select(
-        "table_name", F.concat(F.lit("required "), "column_name").alias("problem"),
-        "violations")
-    problems.append(required)
-    if "fact_online_sales" in tables:
-        orphans = foreign_key_orphans(tables["fact_online_sales"], tables).groupBy(
-            "fk_column").agg(F.sum("line_count").alias("violations"))
-        problems.append(orphans.select(
-            F.lit("fact_online_sales").alias("table_name"),
-            F.concat(F.lit("orphan "), "fk_column").alias("problem"), "violations"))
-    if not problems:
-        return _empty(spark, "table_name string, problem string, violations long")
-    return _union(problems)
+    entries = _union([_gate_entries(df, t) for t, df in tables.items()])
+    uses = {fk: F.count_if(F.col("use") == fk).alias(fk) for fk in FACT_FOREIGN_KEYS}
+    values = entries.groupBy("table_name", "number", "text", (F.col("use") == "required").alias("gap")).agg(
+        F.count_if(F.col("use") == "key").alias("held"), F.count(F.lit(1)).alias("entries"), *uses.values())
+
+    def problem(applies: Column, table: Column, name: Column | str, violations: Column) -> Column:
+        return F.when(applies, F.struct(
+            table.alias("table_name"), (F.lit(name) if isinstance(name, str) else name).alias("problem"),
+            violations.cast("long").alias("violations")))
+    own, fact, one = F.col("table_name"), F.lit("fact_online_sales"), F.lit(1)
+    bad_key = (F.col("held") > 1) | any_null(("number", "text"))
+    found = values.select(F.explode(F.array(
+        problem(F.col("gap"), own, F.concat(F.lit("required "), "text"), F.col("entries")),
+        problem(F.col("held") > 0, own, "rows", F.col("held")),
+        problem((F.col("held") > 0) & bad_key, own, "null or repeated key", one),
+        *[problem((F.col("held") == 0) & (F.col(fk) > 0), fact, f"orphan {fk}", F.col(fk)) for fk in uses],
+    )).alias("found")).where(F.col("found").isNotNull()).select("found.*")
+    expected = spark.createDataFrame([(t, "rows", 0) for t in tables], found.schema)
+    empty = F.col("problem") == "rows"
+    return found.unionByName(expected).groupBy("table_name", "problem").agg(
+        F.sum("violations").alias("violations")).where(
+        F.when(empty, F.col("violations") == 0).otherwise(True)).select(
+        "table_name", F.when(empty, "empty table").otherwise(F.col("problem")).alias("problem"),
+        F.when(empty, 1).otherwise(F.col("violations")).cast("long").alias("violations"))
 
 
 def _counts_side_by_side(label_col: str, label: str, counts: dict[str, DataFrame]) -> DataFrame:

@@ -13,7 +13,7 @@ from starloom.operators.allocation import allocate_proportionally
 from starloom.operators.joins import default_member_lookup, spread_lookup
 from starloom.plans.dimensions import conform
 from starloom.plans.extracts import online_order_headers, online_order_lines
-from starloom.schemas import FACT_FOREIGN_KEYS, WAREHOUSE_SCHEMAS
+from starloom.schemas import FACT_FOREIGN_KEYS, SET_ASIDE_SCHEMA, WAREHOUSE_SCHEMAS
 from starloom.sources.tables import SourceTables
 
 FACT_COLUMNS = [f.name for f in WAREHOUSE_SCHEMAS["fact_online_sales"].fields]
@@ -145,3 +145,22 @@ def build_fact_online_sales(
     fact = conform(candidates.where(F.col("quarantine_reason").isNull()), "fact_online_sales")
     quarantine = candidates.where(F.col("quarantine_reason").isNotNull())
     return FactBuild(candidates=candidates, fact=fact, quarantine=quarantine)
+
+
+#: Column of a written fact that tells loadable lines from those set aside.
+LOADS = "loads"
+
+
+def split_rows(build: FactBuild) -> DataFrame:
+    """All candidates as one table, so that both outputs come from one computation.
+
+    Where ``loads`` is true, the row is a fact row; otherwise its fact columns are NULL and
+    ``set_aside`` holds the line with its wide values and the reason.
+    """
+    loads = F.col("quarantine_reason").isNull()
+    aside = SET_ASIDE_SCHEMA["set_aside"].dataType
+    return build.candidates.select(
+        loads.alias(LOADS),
+        *[F.when(loads, F.col(f.name)).cast(f.dataType).alias(f.name)
+          for f in WAREHOUSE_SCHEMAS["fact_online_sales"].fields],
+        F.when(~loads, F.struct(*aside.names)).cast(aside).alias("set_aside"))

@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.plans.fact import build_fact_online_sales
+from starloom.plans.fact import LOADS, build_fact_online_sales, split_rows
 from starloom.plans.warehouse import (
-    FACT, QUARANTINE, WarehouseCheckError, build_dimensions, warehouse_gate_for)
-from starloom.schemas import WAREHOUSE_SCHEMAS
+    FACT, QUARANTINE, WarehouseCheckError, build_dimensions, stage_fact, warehouse_gate_for)
+from starloom.schemas import SET_ASIDE_SCHEMA, WAREHOUSE_SCHEMAS
 from starloom.sources.store import WarehouseStore, new_run_id
 from starloom.sources.tables import SourceTables
 
@@ -49,11 +49,23 @@ def restrict_to_orders(src: SourceTables, order_ids: DataFrame) -> SourceTables:
 def merge_orders(current: DataFrame, rebuilt: DataFrame, replaced_keys: DataFrame) -> DataFrame:
     """Replace whole orders: drop every row of a replaced order, add the rebuilt rows.
 
-    Rows of a changed order that are no longer produced disappear, changed
-    rows are updated and new rows inserted, all keyed by the fact key.
+    Both hold fact rows and lines set aside as :func:`split_rows` gives them. Rows of a
+    changed order that are no longer produced disappear, and a line can move between the two.
     """
-    kept = current.join(replaced_keys, "order_key", "left_anti")
-    return kept.unionByName(rebuilt)
+    key = F.coalesce("order_key", "set_aside.order_key")
+    kept = current.withColumn("_key", key).join(
+        replaced_keys.withColumnRenamed("order_key", "_key"), "_key", "left_anti")
+    return kept.drop("_key").unionByName(rebuilt)
+
+
+def _published_rows(store: WarehouseStore) -> DataFrame | None:
+    """The published fact rows and lines set aside in one table, or None before the first publish."""
+    fact = store.read(FACT, WAREHOUSE_SCHEMAS[FACT])
+    aside = store.read(QUARANTINE, SET_ASIDE_SCHEMA)
+    if fact is None:
+        return None
+    rows = fact.withColumn(LOADS, F.lit(True))
+    return rows.unionByName(aside.withColumn(LOADS, F.lit(False)), allowMissingColumns=True)
 
 
 def incremental_fact_merge(
@@ -74,21 +86,16 @@ def incremental_fact_merge(
     """
     spark = src.spark
     run_id = run_id or new_run_id()
-    dims = build_dimensions(src, dims)
-    current = store.read(FACT, WAREHOUSE_SCHEMAS[FACT])
-    quarantined = store.read(QUARANTINE)
-    if current is None:
-        start = build_fact_online_sales(source_as_of(src, watermark), dims)
-        current, quarantined = start.fact, start.quarantine
+    # Built once and written: the merge and the checks after it look up the same members.
+    dims = dims or {name: df.checkpoint() for name, df in build_dimensions(src).items()}
     ids = changed_orders(src, watermark)
-    rebuilt = build_fact_online_sales(restrict_to_orders(src, ids), dims)
+    rebuilt = split_rows(build_fact_online_sales(restrict_to_orders(src, ids), dims))
+    current = _published_rows(store)
+    if current is None:
+        current = split_rows(build_fact_online_sales(source_as_of(src, watermark), dims))
     replaced = (src["order_header"].join(ids, "sales_order_id", "left_semi")
                 .select(F.col("sales_order_number").alias("order_key")).distinct())
-    merged = merge_orders(current, rebuilt.fact, replaced)
-    store.stage(run_id, FACT, merged, sort_within=("order_date_key",))
-    set_aside = rebuilt.quarantine if quarantined is None else merge_orders(
-        quarantined, rebuilt.quarantine, replaced)
-    store.stage(run_id, QUARANTINE, set_aside)
+    stage_fact(store, run_id, merge_orders(current, rebuilt, replaced))
     staged = {**dims, FACT: store.read_staged(run_id, FACT, WAREHOUSE_SCHEMAS[FACT])}
     problems = warehouse_gate_for(staged, [FACT]).collect()
     if problems:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.plans import dimensions as D
+from starloom.plans.checks import warehouse_gate
+from starloom.plans.fact import LOADS, build_fact_online_sales, split_rows
 from starloom.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 from starloom.sources.store import WarehouseStore, new_run_id
 from starloom.sources.tables import SourceTables
@@ -41,8 +43,6 @@ def build_dimensions(
 
 def build_warehouse(src: SourceTables) -> dict[str, DataFrame]:
     """The nine warehouse tables as lazy DataFrames, plus ``fact_quarantine``."""
-    from starloom.plans.fact import build_fact_online_sales
-
     dims = build_dimensions(src)
     fact = build_fact_online_sales(src, dims)
     return {**dims, "fact_online_sales": fact.fact, "fact_quarantine": fact.quarantine}
@@ -90,19 +90,11 @@ def build_dimension(name: str, src: SourceTables, dims: dict[str, DataFrame]) ->
     return DIMENSION_BUILDERS[name](src)
 
 
-def _stage_fact(store: WarehouseStore, run_id: str, src: SourceTables,
-                dims: dict[str, DataFrame], by_year: bool) -> None:
-    from starloom.plans.fact import build_fact_online_sales
-
-    build = build_fact_online_sales(src, dims)
-    fact = build.fact
-    parts: tuple[str, ...] = ()
-    if by_year:
-        fact = fact.withColumn("order_year", (F.col("order_date_key") / 10000).cast("int"))
-        parts = ("order_year",)
+def stage_fact(store: WarehouseStore, run_id: str, rows: DataFrame) -> None:
+    """Stage the fact and the lines set aside (see :func:`split_rows`), computed and written once."""
     # Sorting files by the order date lets Parquet min/max statistics skip files.
-    store.stage(run_id, FACT, fact, parts, sort_within=("order_date_key",))
-    store.stage(run_id, QUARANTINE, build.quarantine)
+    store.stage_split(run_id, rows, LOADS, {FACT: True, QUARANTINE: False},
+                      sort_within=("order_date_key",))
 
 
 def rebuild_tables(
@@ -110,7 +102,6 @@ def rebuild_tables(
     store: WarehouseStore,
     tables: list[str],
     run_id: str | None = None,
-    partition_fact_by_year: bool = False,
 ) -> DataFrame:
     """Build, stage, check and publish ``tables`` together; return their row counts.
 
@@ -134,14 +125,11 @@ def rebuild_tables(
             dims[name] = build_dimension(name, src, dims)
     written = [t for t in tables if t != FACT]
     if FACT in tables:
-        _stage_fact(store, run_id, src, dims, partition_fact_by_year)
+        stage_fact(store, run_id, split_rows(build_fact_online_sales(src, dims)))
         written += [FACT, QUARANTINE]
 
-    staged = {t: store.read_staged(run_id, t, WAREHOUSE_SCHEMAS.get(t)) for t in written}
-    gate_tables = {**dims, **{t: staged[t] for t in tables}}
-    if FACT not in tables:
-        gate_tables.pop(FACT, None)
-    problems = [p for p in warehouse_gate_for(gate_tables, tables).collect()]
+    staged = {t: store.read_staged(run_id, t, WAREHOUSE_SCHEMAS[t]) for t in tables}
+    problems = warehouse_gate_for({**dims, **staged}, tables).collect()
     if problems:
         raise WarehouseCheckError(problems)
     store.publish(run_id, written)
@@ -152,8 +140,6 @@ def rebuild_tables(
 
 def warehouse_gate_for(tables: dict[str, DataFrame], rebuilt: list[str]) -> DataFrame:
     """The publication checks restricted to the rebuilt tables."""
-    from starloom.plans.checks import warehouse_gate
-
     problems = warehouse_gate(tables)
     return problems.where(F.col("table_name").isin(list(rebuilt)))
 
@@ -162,10 +148,9 @@ def warehouse_refresh(
     src: SourceTables,
     store: WarehouseStore,
     run_id: str | None = None,
-    partition_fact_by_year: bool = False,
 ) -> DataFrame:
     """Full reload of all nine tables from one snapshot, published together or not at all."""
-    return rebuild_tables(src, store, list(WAREHOUSE_TABLES), run_id, partition_fact_by_year)
+    return rebuild_tables(src, store, list(WAREHOUSE_TABLES), run_id)
 
 
 def refresh_single_table(

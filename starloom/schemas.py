@@ -152,6 +152,15 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Lines set aside by the fact load, with values too wide for the fact and the reason.
+SET_ASIDE_SCHEMA = T.StructType([T.StructField("set_aside", _struct(
+    ("sales_order_id", _L), ("sales_order_detail_id", _L), ("line_total", T.DecimalType(38, 6)),
+    *[(f.name, T.DecimalType(38, 2) if isinstance(f.dataType, T.DecimalType)
+       else f.dataType if isinstance(f.dataType, T.StringType) else _L)
+      for f in WAREHOUSE_SCHEMAS["fact_online_sales"].fields],
+    ("quarantine_reason", _STR),
+))])
+
 # Build order: dimensions first, geography before customer, the fact last.
 WAREHOUSE_TABLES: tuple[str, ...] = (
     "dim_date", "dim_order_channel", "dim_sales_territory", "dim_delivery_method",

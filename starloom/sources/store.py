@@ -99,21 +99,51 @@ class WarehouseStore:
         if table in done:
             return done[table][1]
         path = self.table_path(run_id, table)
-        out = df
-        if sort_within:
-            out = out.sortWithinPartitions(*sort_within)
-        writer = out.write.mode("overwrite")
+        self._write(df, path, partition_cols, sort_within)
+        return self._log_staged(run_id, {table: path}, partition_cols)[table]
+
+    def stage_split(
+        self,
+        run_id: str,
+        df: DataFrame,
+        column: str,
+        tables: dict[str, bool],
+        sort_within: tuple[str, ...] = (),
+    ) -> None:
+        """Write the rows of several tables at once, unless the run already staged them.
+
+        The boolean ``column`` tells which table a row belongs to; ``tables`` maps each name to
+        its value. Rows are computed once, and each table reads only its own files.
+        """
+        if tables.keys() <= self.staged(run_id).keys():
+            return
+        path = self.table_path(run_id, next(iter(tables)))
+        self._write(df, path, (column,), sort_within)
+        self._log_staged(run_id, {t: f"{path}/{column}={str(v).lower()}" for t, v in tables.items()})
+
+    def _write(self, df: DataFrame, path: str, partition_cols: tuple[str, ...],
+               sort_within: tuple[str, ...]) -> None:
+        if sort_within:  # the writer keeps this order only where it starts with the partition columns
+            df = df.sortWithinPartitions(*partition_cols, *sort_within)
+        writer = df.write.mode("overwrite")
         if partition_cols:
             writer = writer.partitionBy(*partition_cols)
         writer.parquet(path)
-        try:
-            count = self.spark.read.parquet(path).count()
-        except AnalysisException:
-            count = 0  # an empty partitioned table leaves no data files
+
+    def _log_staged(self, run_id: str, paths: dict[str, str],
+                    partition_cols: tuple[str, ...] = ()) -> dict[str, int]:
+        """Log tables as staged together, with the rows counted in their files."""
+        counts = {}
+        for table, path in paths.items():
+            try:
+                counts[table] = self.spark.read.parquet(path).count()
+            except AnalysisException:
+                counts[table] = 0  # an empty partition leaves no data files
         log = self.spark.createDataFrame(
-            [(run_id, table, path, count, ",".join(partition_cols))], STAGE_LOG_SCHEMA)
+            [(run_id, t, path, counts[t], ",".join(partition_cols)) for t, path in paths.items()],
+            STAGE_LOG_SCHEMA)
         log.coalesce(1).write.mode("append").json(f"{self.root}/_stage_log")
-        return count
+        return counts
 
     def read_path(self, path: str, schema: T.StructType | None, partition_cols: str = "") -> DataFrame:
         try:

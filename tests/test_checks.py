@@ -2,11 +2,15 @@
 
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from starloom.plans.checks import (
     check_domains, check_primary_key, check_required_columns, foreign_key_orphans,
     key_cardinality, warehouse_gate,
 )
-from starloom.schemas import SOURCE_KEYS
+from starloom.plans.warehouse import build_warehouse
+from starloom.schemas import SOURCE_KEYS, WAREHOUSE_KEYS, WAREHOUSE_TABLES
+from starloom.sources.tables import SourceTables
 
 
 def test_primary_key_and_cardinality_find_repeats_and_nulls(spark):
@@ -64,3 +68,34 @@ def test_gate_reports_repeated_key_and_empty_table(spark):
         {"dim_delivery_method": dup, "dim_order_channel": empty}).collect()}
     assert problems == {("dim_delivery_method", "null or repeated key"),
                         ("dim_order_channel", "empty table")}
+
+
+def test_gate_finds_what_the_single_checks_find_in_one_read(spark, data_dir, scratch):
+    built = build_warehouse(SourceTables.from_parquet(spark, f"{data_dir}/sf0.001"))
+    tables = {}
+    for name in WAREHOUSE_TABLES:
+        built[name].write.parquet(f"{scratch}/{name}")
+        tables[name] = spark.read.parquet(f"{scratch}/{name}")
+    assert warehouse_gate(tables).collect() == []
+
+    # Faults made up for the test: repeated rows, lost members, NULL keys and columns.
+    fact = tables["fact_online_sales"]
+    broken = {**tables, "fact_online_sales": fact.withColumns({
+        "order_line_number": F.expr("nullif(order_line_number, 3)"),
+        "quantity": F.expr("nullif(quantity, 2)")}).unionByName(fact.limit(40)).unionByName(fact.limit(20)),
+        "dim_customer": tables["dim_customer"].where("customer_key % 3 > 0"),
+        "dim_date": tables["dim_date"].where("calendar_year != 2021").unionByName(tables["dim_date"].limit(2))}
+    gate = warehouse_gate(broken)
+    found = {(r.table_name, r.problem): r.violations for r in gate.collect()}
+    expected = {}
+    for r in check_primary_key(broken, WAREHOUSE_KEYS).collect():
+        place = r.table_name, "null or repeated key"
+        expected[place] = expected.get(place, 0) + 1
+    for r in check_required_columns(broken).where("violations > 0 and rule = 'not_null'").collect():
+        expected[r.table_name, f"required {r.column_name}"] = r.violations
+    for r in foreign_key_orphans(broken["fact_online_sales"], broken).collect():
+        place = "fact_online_sales", f"orphan {r.fk_column}"
+        expected[place] = expected.get(place, 0) + r.line_count
+    assert found == expected and len(found) >= 6
+    plan = warehouse_gate(tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == len(tables)

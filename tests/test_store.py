@@ -1,6 +1,7 @@
 """Publication is all-or-nothing and a restarted run neither repeats nor loses rows."""
 
 import pytest
+from pyspark.sql import functions as F
 from test_builders import one_order
 
 from starloom.plans.load_log import load_log, logged_refresh
@@ -8,6 +9,7 @@ from starloom.plans.warehouse import (
     WarehouseCheckError, cascade_reload, refresh_single_table, warehouse_refresh,
     warehouse_status_counts,
 )
+from starloom.schemas import WAREHOUSE_SCHEMAS
 from starloom.sources.store import WarehouseStore
 
 
@@ -103,3 +105,22 @@ def test_failed_refresh_is_logged_beside_earlier_runs(spark, scratch):
     assert all("dim_product" in r.error for r in failed)
     assert load_log(store).select("run_id").distinct().count() == 2
     assert store.read("dim_product").count() == 2
+
+
+def test_a_refresh_reads_the_order_lines_once_for_fact_and_lines_set_aside(spark, scratch):
+    src, store = one_order(spark), WarehouseStore(spark, scratch)
+    rows = src["order_detail"].unionByName(src["order_detail"].limit(1).withColumns({
+        "sales_order_detail_id": F.lit(9).cast("long"), "product_id": F.lit(999).cast("long")}))  # no such product
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    src = src.replace(order_detail=rows.coalesce(1).mapInArrow(counted, rows.schema))
+    warehouse_refresh(src, store, run_id="r1")
+    assert read.value == 4
+    fact, aside = store.read("fact_online_sales"), store.read("fact_quarantine").select("set_aside.*")
+    assert fact.count() == 2
+    assert [(r.product_key, r.quarantine_reason) for r in aside.collect()] == [(999, "unknown product_key")]
+    assert fact.schema["catalog_price"].dataType == WAREHOUSE_SCHEMAS["fact_online_sales"]["catalog_price"].dataType
