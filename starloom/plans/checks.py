@@ -281,19 +281,6 @@ def schema_problems(
     return spark.createDataFrame(rows, "object_name string, column_name string, problem string")
 
 
-def multiset_difference_counts(
-    first: Mapping[str, DataFrame], second: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Per table: row counts of two results and rows of each missing from the other."""
-    rows = []
-    for name in first:
-        a, b = first[name], second[name]
-        rows.append(_counts_side_by_side("table_name", name, {
-            "rows_first": a, "rows_second": b,
-            "only_first": a.exceptAll(b), "only_second": b.exceptAll(a)}))
-    return _union(rows)
-
-
 def check_schema(
     spark: SparkSession,
     sources: Mapping[str, DataFrame | None],

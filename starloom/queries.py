@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.digests import difference_counts
 from starloom.plans import checks as C
 from starloom.plans import dimensions as D
 from starloom.plans import extracts as E
@@ -22,6 +23,7 @@ from starloom.plans import warehouse as W
 from starloom.plans import fact as FB
 from starloom.plans.load_log import logged_refresh
 from starloom.plans.profiling import profile_columns
+from starloom.schemas import WAREHOUSE_SCHEMAS
 from starloom.sources.store import WarehouseStore, new_run_id, shared_folder
 from starloom.sources.tables import SourceTables
 
@@ -295,8 +297,8 @@ def check_rerun_stable(spark, folder):
     W.warehouse_refresh(src, first)
     W.warehouse_refresh(src, second)
     names = list(W.WAREHOUSE_TABLES)
-    return C.multiset_difference_counts(
-        {t: first.read(t) for t in names}, {t: second.read(t) for t in names})
+    return difference_counts(
+        *[{t: store.read(t, WAREHOUSE_SCHEMAS[t]) for t in names} for store in (first, second)])
 
 
 def check_schema(spark, folder):
