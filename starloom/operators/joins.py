@@ -6,9 +6,11 @@ is unique on the join key before a left join, so no left row is repeated.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from math import inf
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import normalize_key
@@ -75,30 +77,65 @@ def effective_intervals(
 
     A history row is valid when the instant lies in [start, end], both ends
     inclusive, a NULL end being open; among valid rows the latest start wins,
-    then the higher value. The boundaries of a key (its starts and the
-    instants just after its ends) cut its time line into pieces; each piece
-    keeps the winner among the rows covering it, and pieces no row covers are
-    left out. ``_iv_until`` is NULL for the open last piece. All work is on
-    the history, grouped by key, so it stays as small as the history.
+    then the higher value. Times that no row covers are left out;
+    ``_iv_until`` is NULL for an open interval.
+
+    The periods of a key are swept once in the order of their starts. Only those that can still
+    win are remembered, so the work grows with the history and not with its square.
     """
-    just_after = F.expr("INTERVAL 1 MICROSECOND")
     periods = history.select(
-        F.col(key_col).alias("_iv_key"), F.col(start_col).alias("_p_start"),
-        (F.col(end_col) + just_after).alias("_p_until"), F.col(value_col).alias("_p_value"),
-    ).where(F.col("_iv_key").isNotNull() & F.col("_p_start").isNotNull()
-            & (F.col("_p_until").isNull() | (F.col("_p_until") > F.col("_p_start"))))
-    bounds = periods.select("_iv_key", F.col("_p_start").alias("_iv_from")).unionByName(
-        periods.where(F.col("_p_until").isNotNull())
-        .select("_iv_key", F.col("_p_until").alias("_iv_from"))).distinct()
-    pieces = bounds.withColumn(
-        "_iv_until", F.lead("_iv_from").over(Window.partitionBy("_iv_key").orderBy("_iv_from")))
-    covering = pieces.join(
-        periods.withColumnRenamed("_iv_key", "_p_key"),
-        (F.col("_iv_key") == F.col("_p_key")) & (F.col("_p_start") <= F.col("_iv_from"))
-        & (F.col("_p_until").isNull() | (F.col("_iv_from") < F.col("_p_until"))),
-        "inner")
-    return covering.groupBy("_iv_key", "_iv_from", "_iv_until").agg(
-        F.max(F.struct("_p_start", "_p_value"))["_p_value"].alias("_iv_value"))
+        F.col(key_col).alias("_iv_key"), F.col(start_col).alias("_iv_from"),
+        (F.col(end_col) + F.expr("INTERVAL 1 MICROSECOND")).alias("_iv_until"),
+        F.col(value_col).alias("_iv_value"),
+    ).where(F.col("_iv_key").isNotNull() & F.col("_iv_from").isNotNull()
+            & (F.col("_iv_until").isNull() | (F.col("_iv_until") > F.col("_iv_from"))))
+    ordered = periods.repartition("_iv_key").sortWithinPartitions(
+        "_iv_key", "_iv_from", F.col("_iv_value").asc_nulls_first())
+    return ordered.mapInArrow(_sweep, periods.schema)
+
+
+def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Disjoint intervals from periods sorted by key, start and value, in batches of like size."""
+    key, at = None, 0
+    open_periods: list[tuple[float, object]] = []  # (until, value); the last one wins, earlier ones last longer
+
+    def pass_to(time: float) -> Iterator[tuple]:
+        """The intervals between the last event and ``time``."""
+        nonlocal at
+        while open_periods and at < time:
+            until, value = open_periods[-1]
+            end = min(until, time)
+            yield key, at, None if end == inf else end, value
+            at = end
+            if until <= time:
+                open_periods.pop()
+        at = time
+
+    def batch_of(rows: list[tuple], like: pa.Schema) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * len(like)
+        times = {"_iv_from", "_iv_until"}
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, pa.int64()).cast(f.type) if f.name in times else pa.array(c, f.type)
+             for c, f in zip(columns, like)], schema=like)
+
+    schema = None
+    for batch in batches:
+        schema, found = batch.schema, []
+        starts, ends = (batch.column(i).cast(pa.int64()).to_pylist() for i in (1, 2))
+        for new_key, start, until, value in zip(
+                batch.column(0).to_pylist(), starts, ends, batch.column(3).to_pylist()):
+            if new_key != key:
+                found.extend(pass_to(inf))
+                open_periods.clear()
+                key, at = new_key, start
+            found.extend(pass_to(start))
+            until = inf if until is None else until
+            while open_periods and open_periods[-1][0] <= until:
+                open_periods.pop()  # ends first and started earlier, so it can't win again
+            open_periods.append((until, value))
+        yield batch_of(found, schema)
+    if schema is not None:
+        yield batch_of(list(pass_to(inf)), schema)
 
 
 def _in_interval(instant: Column, intervals: DataFrame) -> Column:
