@@ -1,14 +1,15 @@
 """Reading source tables from the order-entry database over JDBC.
 
-Large tables are read in parallel key ranges: the key's bounds come from a
-small ``min``/``max`` query that the database answers, then Spark issues one
-range query per partition. Writes to a JDBC target are not atomic; publish
-through the Parquet store when a reload must be all-or-nothing.
+Large tables are read by many tasks, each with its own range of the key. The database
+itself finds the ranges, so that each holds about as many rows: keys have gaps where
+orders were deleted or imported, and ranges of equal width would leave some tasks with
+most of the rows. Writes to a JDBC target are not atomic; publish through the Parquet
+store when a reload must be all-or-nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,26 @@ def jdbc_extract(
             .options(**dict(properties or {})).load())
 
 
+def range_starts_query(table: str, key: str, ranges: int) -> str:
+    """SQL for the first key of each of ``ranges`` ranges with about equally many rows."""
+    return (f"SELECT MIN({key}) AS range_start FROM "
+            f"(SELECT {key}, NTILE({ranges}) OVER (ORDER BY {key}) AS range_number "
+            f"FROM {table} WHERE {key} IS NOT NULL) numbered GROUP BY range_number")
+
+
+def range_conditions(key: str, starts: Iterable[int]) -> list[str]:
+    """Conditions that put each row of a table in exactly one range, given the ranges' first keys.
+
+    Rows of one key stay together; rows without a key go to the first range, and so do keys that
+    came in below it since the starts were read.
+    """
+    bounds = sorted(set(starts))[1:]
+    if not bounds:
+        return ["1 = 1"]
+    between = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(bounds, bounds[1:])]
+    return [f"{key} < {bounds[0]} OR {key} IS NULL", *between, f"{key} >= {bounds[-1]}"]
+
+
 def jdbc_table(
     spark: SparkSession,
     url: str,
@@ -33,17 +54,10 @@ def jdbc_table(
     num_partitions: int = 64,
     fetch_size: int = 10000,
 ) -> DataFrame:
-    """Read one table under its own column names, in ranges of ``range_key`` if given."""
-    props = dict(properties or {})
-    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", dbtable)
-              .option("fetchsize", str(fetch_size)).options(**props))
-    if range_key:
-        bounds = jdbc_extract(
-            spark, url, f"SELECT MIN({range_key}) AS lo, MAX({range_key}) AS hi FROM {dbtable}", props
-        ).first()
-        if bounds is not None and bounds[0] is not None:
-            reader = (reader.option("partitionColumn", range_key)
-                      .option("lowerBound", str(bounds[0]))
-                      .option("upperBound", str(int(bounds[1]) + 1))
-                      .option("numPartitions", str(num_partitions)))
-    return reader.load()
+    """Read one table under its own column names, by ranges of the whole number ``range_key`` if given."""
+    props = {"fetchsize": str(fetch_size), **(properties or {})}
+    if not range_key:
+        return spark.read.jdbc(url, dbtable, properties=props)
+    starts = jdbc_extract(spark, url, range_starts_query(dbtable, range_key, num_partitions), properties)
+    conditions = range_conditions(range_key, [int(r[0]) for r in starts.collect()])
+    return spark.read.jdbc(url, dbtable, predicates=conditions, properties=props)
