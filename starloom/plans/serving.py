@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,16 +150,20 @@ def sql_to_json(spark: SparkSession, sql: str) -> DataFrame:
     return result.toDF(*places).select(F.to_json(F.struct(*named), options).alias("json"))
 
 
+#: Dimensions whose members the business bounds; each is exported as one file.
+SMALL_TABLES = ("dim_date", "dim_order_channel", "dim_sales_territory", "dim_delivery_method",
+                "dim_payment_method", "dim_geography")
+
+
 def export_tables_csv(
     tables: Mapping[str, DataFrame], folder: str, only: str | None = None,
-    single_file: bool = False,
+    single_files: Collection[str] = SMALL_TABLES,
 ) -> DataFrame:
     """Export each warehouse table (or the named one) to ``<folder>/<table>.csv``.
 
-    Each table is written by many tasks as key-ordered part files under that
-    path; in name order they concatenate to the table's CSV file, header
-    first. ``single_file`` writes one part through one task instead, for
-    tables known to be small.
+    The tables in ``single_files`` become one file each. The others are written by many tasks
+    as key-ordered part files under that path; in name order they concatenate to
+    the table's CSV file, header first.
 
     Returns one row per table with the number of data lines read back from
     the export in the same dialect, and the name under ``folder``.
@@ -172,9 +176,7 @@ def export_tables_csv(
     rows = []
     for name in names:
         path = f"{folder.rstrip('/')}/{name}.csv"
-        export_csv(tables[name], path, list(WAREHOUSE_KEYS[name]), single_file)
+        export_csv(tables[name], path, list(WAREHOUSE_KEYS[name]), name in single_files)
         count = read_csv_export(spark, path, WAREHOUSE_SCHEMAS[name]).count()
         rows.append((name, count, f"{name}.csv"))
     return spark.createDataFrame(rows, "table_name string, row_count long, file_name string")
-
-

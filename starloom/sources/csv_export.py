@@ -10,8 +10,9 @@ table's key.
 Each line is built by built-in expressions and written with the text writer,
 so the formatting runs in generated code on the executors and embedded line
 breaks survive byte for byte (Spark's CSV writer would rewrite them to the
-line separator). The header is the first line of the first part file; the
-part files, in name order, concatenate to one CSV file.
+line separator). A large table becomes a folder of part files under the names that
+the writer gives them; in name order they concatenate to one CSV file, header first.
+A small one becomes a plain file.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.sources.store import new_run_id
+
 LINE_END = "\r\n"
 
 READ_OPTIONS = {
@@ -73,13 +76,12 @@ def header_line(columns: list[str]) -> str:
 
 
 def export_csv(df: DataFrame, path: str, sort_cols: list[str], single_file: bool = False) -> None:
-    """Write ``df`` sorted by ``sort_cols`` as CSV under ``path``, replacing it.
+    """Write ``df`` sorted by ``sort_cols`` as CSV to ``path``, replacing an earlier export.
 
     The header row sorts before every data row, so it opens the first part
     file. Without ``single_file`` the sort range-partitions the rows and each
-    task writes one part file, part files in key order. ``single_file``
-    funnels all rows through one writer; use it only for tables of bounded
-    size.
+    task writes one part file, part files in key order. With ``single_file`` one task
+    writes all rows, and ``path`` is a file; use it only for tables of bounded size.
     """
     spark = df.sparkSession
     sort_keys = [f"_sort_{i}" for i in range(len(sort_cols))]
@@ -91,17 +93,27 @@ def export_csv(df: DataFrame, path: str, sort_cols: list[str], single_file: bool
         *[F.lit(None).cast(df.schema[c].dataType).alias(k) for c, k in zip(sort_cols, sort_keys)],
         "value")
     ordered = header.unionByName(rows).orderBy(
-        "_pos", *[F.col(k).asc_nulls_first() for k in sort_keys])
-    if single_file:
-        ordered = ordered.coalesce(1)
-    ordered.select("value").write.mode("overwrite").option("lineSep", LINE_END).text(path)
-    # The text writer names its parts .txt; they are this run's own files.
-    fs, hpath = _file_system(spark, path)
-    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    for status in fs.listStatus(hpath):
-        part = status.getPath()
-        if part.getName().startswith("part-") and part.getName().endswith(".txt"):
-            fs.rename(part, new_path(part.getParent(), part.getName()[:-4] + ".csv"))
+        "_pos", *[F.col(k).asc_nulls_first() for k in sort_keys]).select("value")
+    if not single_file:
+        ordered.write.mode("overwrite").option("lineSep", LINE_END).text(path)
+        return
+    own = f"{path}.{new_run_id()}"  # a folder of this call
+    ordered.coalesce(1).write.option("lineSep", LINE_END).text(own)
+    _replace_file(spark, part_files(spark, own)[0], path)
+    fs, folder = _file_system(spark, own)
+    fs.delete(folder, True)
+
+
+def _replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move one file to ``target`` in a single step; readers see the old file or the new one."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    old, new = (jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        old.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(old, context.makeQualified(new), options)
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -111,8 +123,10 @@ def _file_system(spark: SparkSession, path: str):
 
 
 def part_files(spark: SparkSession, path: str) -> list[str]:
-    """The part files of an export, in name order, listed through Hadoop's file system."""
+    """The part files of an export, in name order, or its only file."""
     fs, hpath = _file_system(spark, path)
+    if fs.getFileStatus(hpath).isFile():
+        return [path]
     names = [s.getPath().toString() for s in fs.listStatus(hpath)
              if s.getPath().getName().startswith("part-")]
     return sorted(names)

@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import glob
 import io
+import os
 from decimal import Decimal as D
 
 from starloom.plans.serving import register_views, sql_to_json
@@ -28,10 +29,10 @@ def python_csv(rows, header):
 def test_csv_export_matches_python_csv_bytes(spark, scratch):
     df = spark.createDataFrame(ROWS, SCHEMA)
     path = f"{scratch}/t.csv"
-    export_csv(df, path, ["k"], single_file=True)
-    files = glob.glob(f"{path}/part-*.csv")
-    assert len(files) == 1
-    with open(files[0], newline="", encoding="utf-8") as f:
+    export_csv(df.limit(1), path, ["k"], single_file=True)
+    export_csv(df, path, ["k"], single_file=True)  # replaces the first export
+    assert [f for f in os.listdir(scratch) if not f.startswith(".")] == ["t.csv"]
+    with open(path, newline="", encoding="utf-8") as f:
         written = f.read()
     assert written == python_csv(ROWS, df.columns)
     back = read_csv_export(spark, path, df.schema).orderBy("k").collect()
@@ -50,7 +51,7 @@ def test_csv_export_in_parts_concatenates_to_one_file(spark, scratch):
         export_csv(df, path, ["k"])
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    files = sorted(glob.glob(f"{path}/part-*.csv"))
+    files = sorted(glob.glob(f"{path}/part-*"))
     assert len(files) > 1
     text = ""
     for name in files:
