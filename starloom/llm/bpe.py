@@ -27,7 +27,7 @@ import regex
 
 NONE = np.int32(2**31 - 1)
 LONGEST_BATCHED = 48          #: longer words go through the transducer
-REMEMBERED_WORDS = 300_000    #: the word table is emptied at this size
+REMEMBERED_WORDS = 600_000    #: beyond this size, the word table keeps only words of the text at hand
 BLOCK_CHARACTERS = 2_000_000  #: texts are encoded together up to this size
 
 #: White space of the tokenizer's patterns that str.split() would cut differently.
@@ -216,9 +216,9 @@ class Encoder:
 
     def learn(self, words: set[str]) -> None:
         """Encode the words that the table lacks."""
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        new = [w for w in words if w not in self.words]
+        new = list(words - self.words.keys())
+        if len(self.words) + len(new) > REMEMBERED_WORDS:  # keep what the text at hand uses
+            self.words = {w: self.words[w] for w in words & self.words.keys()}
         plain = unicodedata.normalize("NFC", "\n".join(new))
         plain = plain.lower() if "Σ" not in plain else "".join(c.lower() for c in plain)
         pieces: list[str] = []
@@ -227,6 +227,9 @@ class Encoder:
             if word.isalpha():
                 pieces.append(word)
                 owner.append(i)
+            elif word[:-1].isalpha() and not word[-1].isalnum():  # letters and one mark after them
+                pieces += word[:-1], word[-1]
+                owner += i, i
             else:
                 found = self.v.pieces.findall(word)
                 pieces += found

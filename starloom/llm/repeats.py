@@ -14,7 +14,7 @@ have equal anchors at equal places, and about forty neighbouring strings share o
    among those before it;
 4. every document learns which of its strings start earlier, and loses their bytes.
 
-Strings are compared by 64-bit hashes within the rows of one anchor.
+Within the rows of one anchor, strings are compared by 64-bit hashes and surroundings by 48-bit ones.
 """
 
 from __future__ import annotations
@@ -49,26 +49,36 @@ def _powers(factor: int) -> np.ndarray:
 UP, DOWN = _powers(FACTOR), _powers(INVERSE)
 
 
-def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the bytes from each position on; ``data`` is at most a segment long."""
+def _sums(data: np.ndarray) -> np.ndarray:
+    """Sums of the byte numbers before each position, weighted by place; at most a segment of data."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_CODES[data] * UP[:len(data)], out=sums[1:])
-    out = (sums[length:] - sums[:-length]) * DOWN[:len(data) - length + 1]
+    return sums
+
+
+def _mixed(out: np.ndarray) -> np.ndarray:
     out ^= out >> np.uint64(32)
     out *= np.uint64(0xD6E8FEB86659FD93)
     return out ^ (out >> np.uint64(29))
 
 
-def anchors_of(data: np.ndarray, length: int, piece: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first string and number of strings for each anchor of a text."""
+def rolling_hashes(data: np.ndarray, length: int, sums: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of the bytes from each position on; ``data`` is at most a segment long."""
+    sums = _sums(data) if sums is None else sums
+    return _mixed((sums[length:] - sums[:-length]) * DOWN[:len(data) - length + 1])
+
+
+def anchors_of(data: np.ndarray, length: int, piece: int) -> tuple[np.ndarray, ...]:
+    """Anchor hash, first string, number of strings and hash of the surroundings for each anchor of a text."""
     span = length - piece + 1
     place = np.uint64(2 * SEGMENT - 1)
-    hashes, firsts, counts = [], [], []
+    hashes, firsts, counts, around = [], [], [], []
     for at in range(0, len(data) - length + 1, SEGMENT - length):
         part = data[at:at + SEGMENT]
         if len(part) < length:
             break
-        full = rolling_hashes(part, piece)
+        sums = _sums(part)
+        full = rolling_hashes(part, piece, sums)
         least = (full & ~place) | np.arange(len(full), dtype=np.uint64)
         width = 1
         while 2 * width <= span:
@@ -81,10 +91,13 @@ def anchors_of(data: np.ndarray, length: int, piece: int) -> tuple[np.ndarray, n
         starts = np.flatnonzero(np.diff(least, prepend=-1))
         hashes.append(full[least[starts]] >> np.uint64(16))  # 48 bits are enough to tell anchors apart
         firsts.append(starts + at)
-        counts.append(np.diff(starts, append=len(least)))
+        strings = np.diff(starts, append=len(least))
+        counts.append(strings)
+        whole = (sums[starts + strings + (length - 1)] - sums[starts]) * DOWN[starts]
+        around.append(_mixed(whole + strings.astype(np.uint64)) >> np.uint64(16))  # compared within an anchor
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.concatenate(hashes), np.concatenate(firsts), np.concatenate(counts)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    return tuple(np.concatenate(c) for c in (hashes, firsts, counts, around))
 
 
 def runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,10 +115,11 @@ def _find_anchors(length: int, piece: int):
                 rows.append(anchors_of(data, length, piece))
             sizes = [len(r[0]) for r in rows]
             doc = b.column(0).take(pa.array(np.repeat(np.arange(len(rows)), sizes)))
-            anchor, at, strings = (np.concatenate(c) for c in zip(*rows))
+            anchor, at, strings, around = (np.concatenate(c) for c in zip(*rows))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), doc, pa.array(at * length + strings - 1)],
-                names=["anchor", "doc_id", "spot"])
+                [pa.array(anchor.view(np.int64)), doc, pa.array(at * length + strings - 1),
+                 pa.array(around.view(np.int64))],
+                names=["anchor", "doc_id", "spot", "around_hash"])
     return found
 
 
@@ -192,7 +206,7 @@ def _pieces_at(whole: DataFrame, places: DataFrame, length: int) -> DataFrame:
     data = F.col("text").cast("binary")
     return (whole.join(places, F.struct(whole.doc_id) == places.of_doc)
             .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(
-                p.anchor.alias("anchor"), p.spot.alias("spot"),
+                p.anchor.alias("anchor"), p.spot.alias("spot"), p.around_hash.alias("around_hash"),
                 F.substring(data, _at(p.spot, length) + 1, _strings(p.spot, length) + (length - 1))
                 .alias("around")))).alias("p"))
             .select("doc_id", "p.*"))
@@ -211,22 +225,21 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, piece: int = PIECE) ->
     # by it already lie where the join needs them.
     whole = texts(docs)
     anchors = whole.mapInArrow(_find_anchors(length, piece),
-                               "anchor long, doc_id long, spot long")
-    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    places = (anchors.join(repeated, "anchor")
-              .groupBy(F.struct("doc_id").alias("of_doc"))
-              .agg(F.collect_list(F.struct("anchor", "spot")).alias("places")))
-    around = (_pieces_at(whole, places, length)
-              .select("doc_id", "anchor", "spot", F.xxhash64("around").alias("around_hash")))
+                               "anchor long, doc_id long, spot long, around_hash long")
+    # Never null; Spark would work that out for some uses only, and then shuffle the anchors for each.
+    anchors = anchors.where("anchor is not null and around_hash is not null")
+    repeated = (anchors.groupBy("anchor").agg(F.count("*").alias("n"))
+                .where("n > 1").select("anchor"))
+    around = anchors.join(repeated, "anchor")
     place = F.struct("doc_id", "spot")
     # One column, used by all that follows, so that a single shuffle serves them.
     distinct = around.groupBy("anchor", "around_hash").agg(F.min(place).alias("first"))
     several = distinct.groupBy("anchor").agg(F.count("first").alias("n")).where("n > 1").select("anchor")
     differing = (distinct.join(several, "anchor")
                  .groupBy(F.struct("first.doc_id").alias("of_doc"))
-                 .agg(F.collect_list(F.struct("anchor", "first.spot")).alias("places")))
+                 .agg(F.collect_list(F.struct("anchor", "first.spot", "around_hash")).alias("places")))
     earlier = (_pieces_at(whole, differing, length)
-               .select("anchor", F.xxhash64("around").alias("around_hash"), "around", "doc_id", "spot")
+               .select("anchor", "around_hash", "around", "doc_id", "spot")
                .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "spot")
                .mapInArrow(_look_up(length), "anchor long, around_hash long, `from` int, `to` int")
                .groupBy("anchor", "around_hash")

@@ -93,7 +93,9 @@ def link_fingerprints(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """
     folder = run_folder(prints.sparkSession, "simhash")
     half = distance // 2
-    near = prints.select(F.col("fingerprint").alias("node"),
+    # Few bytes hold many fingerprints, and each becomes over a hundred rows: deal them to many tasks first.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = prints.repartition(tasks, "fingerprint").select(F.col("fingerprint").alias("node"),
                          variants(F.col("fingerprint"), flips(range(BITS), half)).alias("variant"))
     first = F.min("node").over(Window.partitionBy("variant"))
     links = (near.withColumn("other", first).where("node != other")
@@ -107,7 +109,7 @@ def link_fingerprints(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
         f"{folder}/labelled")
     blocks = np.array_split(np.arange(BITS), max(2, distance))
     keys = [_without_block(number, set(block.tolist()), half) for number, block in enumerate(blocks)]
-    met = labelled.select("*", F.explode(F.concat(*keys)).alias("key"))
+    met = labelled.repartition(tasks, "fingerprint").select("*", F.explode(F.concat(*keys)).alias("key"))
     here = Window.partitionBy("key")
     mixed = settle(
         met.withColumn("least", F.min("component").over(here))
