@@ -2,7 +2,8 @@
 
 Each ``sql/<query>.sql`` file states what one query returns, independently
 of the Spark code; the nine warehouse tables are shared common table
-expressions (``sql/warehouse_tables.sql``) placed in front of each query.
+expressions (``sql/warehouse_tables.sql``) placed in front of each query. Where a query
+works on changed source tables, ``sql/<query>.source.sql`` states them before all others.
 The test suite runs both and compares the results.
 """
 
@@ -26,6 +27,8 @@ def _read(name: str) -> str:
 def reference_sql(query: str) -> str:
     """The full DuckDB statement for one query, warehouse tables included."""
     ctes = _read(WAREHOUSE_CTES)
+    if (SQL_FOLDER / f"{query}.source.sql").exists():
+        ctes = f"{_read(f'{query}.source')},\n{ctes}"
     body = _read(query)
     if body[:4].upper() == "WITH":
         text = f"WITH {ctes},\n{body[4:].lstrip()}"
@@ -36,5 +39,6 @@ def reference_sql(query: str) -> str:
 
 def reference_sql_by_query() -> dict[str, str]:
     """Reference SQL for every query that has one."""
-    names = sorted(p.stem for p in SQL_FOLDER.glob("*.sql") if p.stem != WAREHOUSE_CTES)
+    names = sorted(p.stem for p in SQL_FOLDER.glob("*.sql") 
+                   if p.stem != WAREHOUSE_CTES and not p.stem.endswith(".source"))
     return {name: reference_sql(name) for name in names}

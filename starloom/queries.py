@@ -22,7 +22,10 @@ from starloom.plans import reports as R
 from starloom.plans import warehouse as W
 from starloom.plans import fact as FB
 from starloom.plans.load_log import logged_refresh
+from starloom.plans.order_changes import CHANGED_TABLES
+from starloom.plans.order_changes import apply_order_changes as apply_changes
 from starloom.plans.profiling import profile_columns
+from starloom.plans.subset import write_subset
 from starloom.schemas import WAREHOUSE_SCHEMAS
 from starloom.sources.store import WarehouseStore, new_run_id, shared_folder
 from starloom.sources.tables import SourceTables
@@ -434,6 +437,19 @@ def _streamed(spark, folder):
     return stream
 
 
+def apply_order_changes(spark, folder):
+    """Applies all changes in the folder to its orders and returns the fact afterwards."""
+    changes = {table: spark.read.parquet(f"{folder.rstrip('/')}/{table}_change.parquet")
+               for table in CHANGED_TABLES}
+    return apply_changes(source(spark, folder), changes, fresh_store(spark, "changes"))
+
+
+def subset_source_database(spark, folder, divisor=10):
+    """Writes a copy with every ``divisor``-th customer to a folder of its own and counts its rows."""
+    out = shared_folder(spark, f"starloom/subset-{new_run_id()}")
+    return write_subset(source(spark, folder), out, divisor)
+
+
 def stream_fact_online_sales(spark, folder):
     return _streamed(spark, folder).fact()
 

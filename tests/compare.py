@@ -13,7 +13,7 @@ from starloom.schemas import SOURCE_TABLES
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in SOURCE_TABLES:
+    for t in (*SOURCE_TABLES, "order_header_change", "order_detail_change"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
