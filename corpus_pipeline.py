@@ -17,34 +17,52 @@ from starloom.llm.jobs import tokenizer_file
 from starloom.llm.tables import read_table, run_folder, settle
 
 
-def _with_length(docs: DataFrame, like: DataFrame) -> DataFrame:
-    """The columns of the input, with ``n_chars``, if there is one, as the text now is."""
-    if "n_chars" in like.columns:
-        docs = docs.withColumn("n_chars", F.char_length("text").cast("long"))
-    return docs.select(*like.columns)
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns in one, where no operator's own columns can replace them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    return docs.select("doc_id", "text", F.struct(*others).alias("others"))
+
+
+def _unpacked(rows: DataFrame, columns: list[str], new_texts: bool = False) -> DataFrame:
+    """The columns that came in; with new texts, ``n_chars`` is their length."""
+    def column(name: str):
+        if name == "text":
+            return F.col("text")
+        if name == "n_chars" and new_texts:
+            return F.char_length("text").cast("long").alias(name)
+        return F.col("others")[name].alias(name)
+    return rows.select(*map(column, columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose toxicity is under the threshold."""
+    """Documents whose toxicity is under the threshold; null and empty texts have no toxic words and stay."""
     model = toxicity.train_on_labels(docs, read_table(spark, folder, "labels"))
-    scored = toxicity.score_documents(docs.drop("score"), model)
-    return scored.where(F.col("score") < toxicity.THRESHOLD).select(*docs.columns)
+    scored = toxicity.score_documents(_packed(docs), model)
+    return _unpacked(scored.where(F.col("score") < toxicity.THRESHOLD), docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that three or more of them share, but for the last holder."""
-    return _with_length(line_runs.drop_repeated_lines(docs), docs)
+    """Documents without the lines that three or more of them share, but for the last holder.
+
+    A document of such lines only stays, with an empty text; a null text becomes empty.
+    """
+    return _unpacked(line_runs.drop_repeated_lines(_packed(docs)), docs.columns, new_texts=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The smallest document of each SimHash group; documents without an id stay as they are."""
-    return simhash.first_of_groups(docs).unionByName(docs.where("doc_id is null"))
+    """The smallest document of each SimHash group; documents without an id stay as they are.
+
+    Texts without words are near-duplicates of each other. Of repeated rows one stays.
+    """
+    packed = _packed(docs)
+    kept = simhash.first_of_groups(packed).unionByName(packed.where("doc_id is null"))
+    return _unpacked(kept, docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with personal data replaced by its kind."""
+    """Documents with personal data replaced by its kind; null texts stay null."""
     field = personal_data.train_on_documents(docs)
-    return _with_length(personal_data.mask_personal_data(docs, field), docs)
+    return _unpacked(personal_data.mask_personal_data(_packed(docs), field), docs.columns, new_texts=True)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
