@@ -203,6 +203,41 @@ def test_notices_wrapped_over_lines(spark):
     assert not licenses.find_licenses(apart).first().notices
 
 
+def test_similar_licenses_are_told_apart(spark):
+    expected = {
+        "under the terms of the GNU General Public License as published by the Free Software Foundation": {"gpl"},
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation": {"lgpl"},
+        "This work is licensed under the GNU General Public License, version 2": {"gpl-2.0"},
+        "all tables were reserved, and the guests knew their rights": set(),
+        "The data that a group at MIT had collected was released a year later under the license of a journal": set(),
+        "Licensed under CC BY-NC-SA 4.0": {"cc-by-nc-sa"},
+        "Licensed under CC BY-SA 4.0": {"cc-by-sa"}}
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    for r in licenses.find_licenses(docs).collect():
+        assert {n.label for n in r.notices} == list(expected.values())[r.doc_id], list(expected)[r.doc_id]
+
+
+def test_all_stretches_against_all_templates(spark):
+    random.seed(8)
+    templates = {"a": "one two three four five", "b": "one two three four five six", "c": "seven eight one",
+                 "d": "two nine three nine ten eleven twelve one four five six seven"}
+    words = sorted({w for t in templates.values() for w in t.split()}) + ["stone"] * 3
+    texts = [" ".join(random.choices(words, k=random.randint(0, 90))) for _ in range(300)]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), templates, {}, 0.8)
+    hits = 0
+    for r in found.collect():
+        text, expected = texts[r.doc_id].split(), {}
+        for t in licenses.prepare(templates, 0.8):
+            for at in range(len(text)):
+                stretch = set(text[at:at + t.span])
+                if text[at] in t.words and {*t.needed} <= stretch and not any({*o} <= stretch for o in t.others):
+                    expected[t.label] = max(expected.get(t.label, 0), len(stretch & {*t.words}) / len(t.words))
+        expected = {label: share for label, share in expected.items() if share >= 0.8}
+        assert {n.label: n.share for n in r.notices} == expected, texts[r.doc_id]
+        hits += len(expected)
+    assert hits > 50
+
+
 def test_weighted_fingerprints(docs, rows, empty):
     found = {r.doc_id: r for r in weighted_fingerprints.compare_with_next(docs).collect()}
     assert len(found) == len({d for d, _ in rows})
