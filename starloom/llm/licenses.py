@@ -176,8 +176,9 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES,
     prefixes = spark.createDataFrame(
         rows, "word string, at int, label string, template array<string>, least int, span int, "
               "needed array<string>, others array<array<string>>")
+    rare = sorted({row[0] for row in rows})
     pairs = (summary.select("row", F.explode("blocks").alias("block")).select("row", "block.*")
-             .withColumn("word", F.explode("words"))
+             .withColumn("word", F.explode(F.filter("words", lambda w: w.isin(rare))))
              .join(F.broadcast(prefixes), "word")
              .where((F.size("words") >= F.col("least"))
                     & (F.size("template") - F.col("at") >= F.col("least"))
