@@ -54,6 +54,19 @@ def merge_changes(state: DataFrame, changes: DataFrame, table: str) -> DataFrame
     return state.join(newer.select(key), key, "left_anti").select(*state.columns).unionByName(newer)
 
 
+def with_changes(src: SourceTables, changes: dict[str, DataFrame]) -> SourceTables:
+    """``src`` with a batch of changes applied to its orders, without a store."""
+    live = {}
+    for table, batch in changes.items():
+        state = src[table].withColumns({f.name: F.lit(None).cast(f.dataType) for f in STATE})
+        live[table] = _live(merge_changes(state, batch, table))
+    return src.replace(**live)
+
+
+def _live(state: DataFrame) -> DataFrame:
+    return state.where("deleted is null or not deleted").drop("change_id", "deleted")
+
+
 def apply_order_changes(
     src: SourceTables,
     changes: dict[str, DataFrame],
@@ -77,8 +90,7 @@ def apply_order_changes(
         if table in changes:
             state = merge_changes(state, changes[table], table)
         store.stage(run_id, f"current_{table}", state)
-        staged = store.read_staged(run_id, f"current_{table}", state_schema(table))
-        live[table] = staged.where("deleted is null or not deleted").drop("change_id", "deleted")
+        live[table] = _live(store.read_staged(run_id, f"current_{table}", state_schema(table)))
     changed = src.replace(**live)
     dims = {name: df.checkpoint() for name, df in build_dimensions(changed).items()}
     stage_fact(store, run_id, split_rows(build_fact_online_sales(changed, dims)))

@@ -21,8 +21,9 @@ from starloom.plans import quality as Q
 from starloom.plans import reports as R
 from starloom.plans import warehouse as W
 from starloom.plans import fact as FB
+from starloom.plans.change_export import export_changes
 from starloom.plans.load_log import logged_refresh
-from starloom.plans.order_changes import CHANGED_TABLES
+from starloom.plans.order_changes import CHANGED_TABLES, with_changes
 from starloom.plans.order_changes import apply_order_changes as apply_changes
 from starloom.plans.profiling import profile_columns
 from starloom.plans.subset import write_subset
@@ -437,11 +438,23 @@ def _streamed(spark, folder):
     return stream
 
 
+def _order_changes(spark, folder):
+    return {table: spark.read.parquet(f"{folder.rstrip('/')}/{table}_change.parquet")
+            for table in CHANGED_TABLES}
+
+
 def apply_order_changes(spark, folder):
     """Applies all changes in the folder to its orders and returns the fact afterwards."""
-    changes = {table: spark.read.parquet(f"{folder.rstrip('/')}/{table}_change.parquet")
-               for table in CHANGED_TABLES}
-    return apply_changes(source(spark, folder), changes, fresh_store(spark, "changes"))
+    return apply_changes(source(spark, folder), _order_changes(spark, folder), fresh_store(spark, "changes"))
+
+
+def export_warehouse_changes(spark, folder, watermark=EARLIER):
+    """Exports what differs between the warehouse of rows up to ``watermark`` and that of all rows and changes."""
+    src = source(spark, folder)
+    return export_changes(
+        W.build_warehouse(src.modified_until(watermark)),
+        W.build_warehouse(with_changes(src, _order_changes(spark, folder))),
+        shared_folder(spark, f"starloom/change-export-{new_run_id()}"))
 
 
 def subset_source_database(spark, folder, divisor=10):
