@@ -14,6 +14,10 @@ streaming query. Each micro-batch (``foreachBatch``):
 An order's rows are those of the last batch that touched it; an order that lost
 all its lines there has none. Nothing written by an earlier batch changes.
 
+A batch takes all files that are there when it starts, unless a caller limits them: each
+batch looks through all rows received before, so a batch per file would take time that
+grows with the square of the number of files.
+
 Progress lives in the query's checkpoint; a restarted query replays the last
 unfinished batch, which only replaces that batch's own folders.
 """
@@ -55,11 +59,12 @@ class FactStream:
 
     # -- input -----------------------------------------------------------------------------
     def input_stream(self, header_path: str, detail_path: str,
-                     max_files_per_trigger: int = 1) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
         """Headers and lines as one stream of (kind, header, line) rows, in file order."""
+        limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+
         def read(path: str, table: str) -> DataFrame:
-            return (self.spark.readStream.schema(SOURCE_SCHEMAS[table])
-                    .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
+            return self.spark.readStream.schema(SOURCE_SCHEMAS[table]).options(**limit).parquet(path)
 
         header_type = SOURCE_SCHEMAS["order_header"].simpleString()
         line_type = SOURCE_SCHEMAS["order_detail"].simpleString()
@@ -95,7 +100,7 @@ class FactStream:
 
     # -- running ---------------------------------------------------------------------------
     def run_available(self, header_path: str, detail_path: str,
-                      max_files_per_trigger: int = 1) -> None:
+                      max_files_per_trigger: int | None = None) -> None:
         """Process everything available now, then stop (restartable from the checkpoint)."""
         query = (self.input_stream(header_path, detail_path, max_files_per_trigger)
                  .writeStream.foreachBatch(self.process_batch)
