@@ -1,5 +1,7 @@
 """The streamed fact equals the batch fact when rows arrive in several files and runs."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from starloom.plans.fact import build_fact_online_sales
@@ -34,3 +36,20 @@ def test_stream_over_split_files_equals_batch(spark, data_dir, scratch):
         F.sum(F.col("quantity") * F.col("transaction_price")).cast("decimal(38,2)")
         .alias("revenue"))
     assert daily.exceptAll(expected).count() == 0 and expected.exceptAll(daily).count() == 0
+
+
+def test_files_that_are_there_together_are_one_batch(spark, data_dir, scratch):
+    src = SourceTables.from_parquet(spark, f"{data_dir}/sf0.001")
+    for table in ("order_header", "order_detail"):
+        src[table].repartition(5).write.parquet(f"{scratch}/in/{table}")
+    runs = {}
+    for name, limit in (("whole", {}), ("limited", {"max_files_per_trigger": 3})):
+        stream = FactStream(spark, src, f"{scratch}/{name}")
+        stream.run_available(f"{scratch}/in/order_header", f"{scratch}/in/order_detail", **limit)
+        runs[name] = stream.fact()
+    batches = {name: sum(d.startswith("batch=") for d in os.listdir(f"{scratch}/{name}/orders"))
+               for name in runs}
+    assert batches == {"whole": 1, "limited": 2}
+    assert runs["whole"].count() > 0
+    assert runs["whole"].exceptAll(runs["limited"]).count() == 0
+    assert runs["limited"].exceptAll(runs["whole"]).count() == 0
