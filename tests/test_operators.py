@@ -7,6 +7,8 @@ from starloom.operators import (
     allocate_proportionally, default_member_lookup, dense_key, effective_dated_join,
     effective_value, normalized_lookup, surrogate_key, top1_join,
 )
+from starloom.operators.dedupe import drop_repeats
+from starloom.operators.keys import line_number
 
 
 def test_top1_join_lowest_type_then_lowest_id_and_nulls(spark):
@@ -140,3 +142,13 @@ def test_spread_lookup_deals_a_common_key_to_many_tasks(spark):
         assert joined.select(F.spark_partition_id().alias("task")).distinct().count() > 1
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_drop_repeats_keeps_one_row_and_serves_later_windows(spark):
+    rows = [(1, 1, "a", None), (1, 1, "a", None), (1, 1, "b", None), (1, 2, "a", 5), (2, 1, "a", None),
+            (1, 2, "a", 5), (1, 2, "a", 5), (2, None, None, None), (2, None, None, None)]
+    df = spark.createDataFrame(rows, "g int, k int, s string, n int")
+    once = drop_repeats(df, ["g"], ["k"])
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(set(rows), key=repr)
+    plan = line_number(once, ["g"], ["k"], "n_in_group")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1 and "Aggregate" not in plan
