@@ -5,7 +5,7 @@ from starloom.functions.dates import (
     padded_year_end, padded_year_start, to_day,
 )
 from starloom.functions.money import (
-    fits_decimal, fits_short, round_money, round_whole, zero_if_null,
+    fits_decimal, fits_short, round_money, round_whole, rounds_into, zero_if_null,
 )
 from starloom.functions.predicates import valid_at
 from starloom.functions.text import (
@@ -17,5 +17,5 @@ __all__ = [
     "fits_decimal", "fits_short", "is_weekend",
     "iso_weekday", "key_to_date", "month_name", "normalize_key",
     "null_or_blank", "padded_year_end", "padded_year_start", "round_money",
-    "round_whole", "to_day", "valid_at", "zero_if_null",
+    "round_whole", "rounds_into", "to_day", "valid_at", "zero_if_null",
 ]

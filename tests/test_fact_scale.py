@@ -1,7 +1,10 @@
-"""The fact's lookups stay small as the catalog grows."""
+"""The fact's lookups and rounding stay small and exact as catalog and lines grow."""
+
+import math
 
 from pyspark.sql import functions as F
 
+from starloom.functions import round_money, rounds_into
 from starloom.operators import effective_dated_join
 from starloom.plans.extracts import online_order_lines
 from sources import D, T0, snapshot
@@ -44,3 +47,19 @@ def test_adaptive_execution_splits_a_common_product(spark):
         for key in conf:
             spark.conf.unset(key)
     assert "skew=true" in plan
+
+
+def test_values_next_to_a_tie_round_as_their_binary_value(spark):
+    ties = [n / 1000 for n in range(5, 40000, 10)] + [9999999.995, 10000000.005, 123456789.125]
+    values = [w for v in ties for w in (v, -v, math.nextafter(v, 0), math.nextafter(v, math.inf))]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [float(r[0]) for r in df.select(round_money("x")).collect()]
+    assert got == [round(v, 2) for v in values]
+
+
+def test_an_amount_fits_when_its_rounded_value_does(spark):
+    edge = 99999.995
+    values = [0.0, 99999.99, math.nextafter(edge, 0), edge, math.nextafter(edge, math.inf), 1e5, 1e12]
+    df = spark.createDataFrame([(s * v,) for v in values for s in (1, -1)], "x double")
+    rows = df.select("x", rounds_into("x", 7, 2).alias("fits")).collect()
+    assert [r.fits for r in rows] == [abs(round(r.x, 2)) < 1e5 for r in rows]
