@@ -91,9 +91,11 @@ class FactStream:
             self._raw("order_detail", own).select("sales_order_id")).distinct()
         received = self.static.replace(order_header=self._raw("order_header"),
                                        order_detail=self._raw("order_detail"))
-        src = received.replace(**{
-            t: received[t].join(touched, "sales_order_id", "left_semi").select(*received[t].columns)
-            for t in ("order_header", "order_detail")})
+        src = received
+        if batch_id > 0:  # all rows of the first batch belong to orders that it touches
+            src = received.replace(**{
+                t: received[t].join(touched, "sales_order_id", "left_semi").select(*received[t].columns)
+                for t in ("order_header", "order_detail")})
         built = build_fact_online_sales(src, build_dimensions(received))
         built.candidates.write.mode("overwrite").parquet(self.path(f"lines{own}"))
         touched.write.mode("overwrite").parquet(self.path(f"orders{own}"))
@@ -111,10 +113,12 @@ class FactStream:
     # -- results ---------------------------------------------------------------------------
     def candidates(self) -> DataFrame:
         """All lines as last rebuilt, those set aside with their reason."""
-        last = self.spark.read.parquet(self.path("orders")).groupBy("sales_order_id").agg(
-            F.max("batch").alias("batch"))
-        return self.spark.read.parquet(self.path("lines")).join(
-            last, ["sales_order_id", "batch"], "left_semi").drop("batch")
+        orders = self.spark.read.parquet(self.path("orders"))
+        lines = self.spark.read.parquet(self.path("lines"))
+        if len(orders.select("batch").distinct().limit(2).collect()) < 2:
+            return lines.drop("batch")  # no later batch can have rebuilt an order
+        last = orders.groupBy("sales_order_id").agg(F.max("batch").alias("batch"))
+        return lines.join(last, ["sales_order_id", "batch"], "left_semi").drop("batch")
 
     def fact(self) -> DataFrame:
         return conform(self.candidates().where("quarantine_reason is null"), "fact_online_sales")

@@ -50,6 +50,10 @@ def test_files_that_are_there_together_are_one_batch(spark, data_dir, scratch):
     batches = {name: sum(d.startswith("batch=") for d in os.listdir(f"{scratch}/{name}/orders"))
                for name in runs}
     assert batches == {"whole": 1, "limited": 2}
+    # Only where a later batch may have rebuilt an order do lines have to meet the orders.
+    joins = {name: "Join" in df._jdf.queryExecution().executedPlan().toString()
+             for name, df in runs.items()}
+    assert joins == {"whole": False, "limited": True}
     assert runs["whole"].count() > 0
     assert runs["whole"].exceptAll(runs["limited"]).count() == 0
     assert runs["limited"].exceptAll(runs["whole"]).count() == 0
