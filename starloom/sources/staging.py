@@ -2,6 +2,7 @@
 
 Decimals are written as JSON numbers with their scale and timestamps with
 microseconds, so reading back with the declared schema restores every value.
+Files are compressed (lz4): the column names repeated on each line make up most of them.
 The staging folder is overwritten on each run, never appended to.
 """
 
@@ -18,6 +19,7 @@ def write_json_staging(df: DataFrame, folder: str) -> None:
     (df.write.mode("overwrite")
      .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
      .option("ignoreNullFields", "false")
+     .option("compression", "lz4")
      .json(folder))
 
 

@@ -6,6 +6,9 @@ import glob
 import io
 import os
 from decimal import Decimal as D
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from starloom.plans.serving import register_views, sql_to_json
 from starloom.sources.csv_export import export_csv, read_csv_export
@@ -84,3 +87,12 @@ def test_sql_to_json_keeps_nulls_scales_and_times(spark):
 
 def test_json_keeps_columns_of_one_name(spark):
     assert sql_to_json(spark, "SELECT 1 AS a, 2 AS a").first().json == '{"a":1,"a":2}'
+
+
+def test_json_staging_is_smaller_than_its_text(spark, scratch):
+    df = spark.range(20000).select("id", F.lit("card").alias("a_long_column_name"))
+    back = stage_json(df, f"{scratch}/stage", df.schema)
+    assert back.exceptAll(df).count() == 0 and back.count() == 20000
+    text = df.select(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0]
+    files = [p for p in Path(f"{scratch}/stage").iterdir() if p.name.startswith("part-")]
+    assert sum(p.stat().st_size for p in files) < text / 2
