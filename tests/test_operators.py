@@ -8,6 +8,7 @@ from starloom.operators import (
     effective_value, normalized_lookup, surrogate_key, top1_join,
 )
 from starloom.operators.dedupe import drop_repeats
+from starloom.operators.joins import spread_lookup
 from starloom.operators.keys import line_number
 
 
@@ -152,3 +153,17 @@ def test_drop_repeats_keeps_one_row_and_serves_later_windows(spark):
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(set(rows), key=repr)
     plan = line_number(once, ["g"], ["k"], "n_in_group")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1 and "Aggregate" not in plan
+    assert "struct(" not in plan  # no second copy of each row is shuffled and sorted
+
+
+def test_drop_repeats_keeps_one_row_of_nulls(spark):
+    df = spark.createDataFrame([(None, None, None)] * 3, "g int, k int, s string")
+    assert drop_repeats(df, ["g"], ["k"]).collect() == [(None, None, None)]
+
+
+def test_spread_lookup_hashes_short_keys_as_one_number(spark):
+    rows = spark.range(100).selectExpr("cast(id % 3 as short) as k", "id")
+    names = spark.createDataFrame([(0, "a"), (1, "b")], "code short, name string")
+    out = spread_lookup(rows, names, "k", "code", "id")
+    assert {(r.k, r.name) for r in out.collect()} == {(0, "a"), (1, "b"), (2, None)} and out.count() == 100
+    assert "shiftleft" in out._jdf.queryExecution().executedPlan().toString()
