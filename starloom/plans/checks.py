@@ -166,20 +166,36 @@ def foreign_key_orphans(
         "fk_column", "key_value", "line_count")
 
 
+#: The fact columns that use the keys of each dimension.
+KEY_USES = {dim: [fk for fk, (used, _) in FACT_FOREIGN_KEYS.items() if used == dim]
+            for dim, _ in FACT_FOREIGN_KEYS.values()}
+GATE_TABLES = list(WAREHOUSE_KEYS)
+
+
+def _place(table: str, gap: bool = False) -> int:
+    """The number by which the gate groups entries of a table; negative for required columns left NULL."""
+    place = GATE_TABLES.index(table) + 1
+    return -place if gap else place
+
+
 def _gate_entries(df: DataFrame, table: str) -> DataFrame:
     """What a table's rows say to the gate: the keys they have, the keys they use and the
-    required columns they leave NULL."""
+    required columns they leave NULL.
+
+    ``use`` is 0 for what a table says of itself, and otherwise tells which of the dimension's ``KEY_USES`` it is.
+    """
     key = WAREHOUSE_KEYS[table]
     used = FACT_FOREIGN_KEYS if table == "fact_online_sales" else {}
 
-    def entry(of: str, use: str, number: Column | None = None, text: Column | None = None) -> Column:
-        return F.struct(F.lit(of).alias("table_name"), F.lit(use).alias("use"),
+    def entry(place: int, use: int, number: Column | None = None, text: Column | None = None) -> Column:
+        return F.struct(F.lit(place).alias("place"), F.lit(use).alias("use"),
                         (F.lit(None) if number is None else number).cast("long").alias("number"),
                         (F.lit(None) if text is None else text).cast("string").alias("text"))
-    own = entry(table, "key", F.col(key[-1]), F.col(key[0]) if len(key) > 1 else F.lit(""))
-    entries = [F.when(F.col(fk).isNotNull(), entry(dim, fk, F.col(fk), F.lit("")))
+    own = entry(_place(table), 0, F.col(key[-1]), F.col(key[0]) if len(key) > 1 else F.lit(""))
+    entries = [F.when(F.col(fk).isNotNull(),
+                      entry(_place(dim), KEY_USES[dim].index(fk) + 1, F.col(fk), F.lit("")))
                for fk, (dim, _) in used.items()]
-    entries += [F.when(F.col(c).isNull(), entry(table, "required", text=F.lit(c)))
+    entries += [F.when(F.col(c).isNull(), entry(_place(table, gap=True), 0, text=F.lit(c)))
                 for c in required_columns(table)]
     rows = df.select(F.explode(F.array(own, *entries)).alias("entry"))
     return rows.where(F.col("entry").isNotNull()).select("entry.*")
@@ -193,25 +209,31 @@ def warehouse_gate(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Each table is read once. Its rows turn into small entries that are counted by table
     and value; a dimension's keys and the fact's uses of them meet in the same group, so no join
-    is needed, and counting starts before the shuffle.
+    is needed, and counting starts before the shuffle. Most groups are keys of single fact rows, so
+    a group holds numbers in place of names and no more counts than a dimension has uses.
     """
     spark = next(iter(tables.values())).sparkSession
     entries = _union([_gate_entries(df, t) for t, df in tables.items()])
-    uses = {fk: F.count_if(F.col("use") == fk).alias(fk) for fk in FACT_FOREIGN_KEYS}
-    values = entries.groupBy("table_name", "number", "text", (F.col("use") == "required").alias("gap")).agg(
-        F.count_if(F.col("use") == "key").alias("held"), F.count(F.lit(1)).alias("entries"), *uses.values())
+    uses = range(1, max(map(len, KEY_USES.values())) + 1)
+    values = entries.groupBy("place", "number", "text").agg(
+        F.count_if(F.col("use") == 0).alias("held"),
+        *[F.count_if(F.col("use") == n).alias(f"used_{n}") for n in uses])
 
     def problem(applies: Column, table: Column, name: Column | str, violations: Column) -> Column:
         return F.when(applies, F.struct(
             table.alias("table_name"), (F.lit(name) if isinstance(name, str) else name).alias("problem"),
             violations.cast("long").alias("violations")))
-    own, fact, one = F.col("table_name"), F.lit("fact_online_sales"), F.lit(1)
+    own = F.element_at(F.array(*map(F.lit, GATE_TABLES)), F.abs("place"))
+    fact, one, gap = F.lit("fact_online_sales"), F.lit(1), F.col("place") < 0
+    has_key = ~gap & (F.col("held") > 0)
     bad_key = (F.col("held") > 1) | any_null(("number", "text"))
     found = values.select(F.explode(F.array(
-        problem(F.col("gap"), own, F.concat(F.lit("required "), "text"), F.col("entries")),
-        problem(F.col("held") > 0, own, "rows", F.col("held")),
-        problem((F.col("held") > 0) & bad_key, own, "null or repeated key", one),
-        *[problem((F.col("held") == 0) & (F.col(fk) > 0), fact, f"orphan {fk}", F.col(fk)) for fk in uses],
+        problem(gap, own, F.concat(F.lit("required "), "text"), F.col("held")),
+        problem(has_key, own, "rows", F.col("held")),
+        problem(has_key & bad_key, own, "null or repeated key", one),
+        *[problem((F.col("place") == _place(dim)) & (F.col("held") == 0) & (F.col(f"used_{n}") > 0),
+                  fact, f"orphan {fk}", F.col(f"used_{n}"))
+          for dim, fks in KEY_USES.items() for n, fk in enumerate(fks, 1)],
     )).alias("found")).where(F.col("found").isNotNull()).select("found.*")
     expected = spark.createDataFrame([(t, "rows", 0) for t in tables], found.schema)
     empty = F.col("problem") == "rows"

@@ -99,3 +99,5 @@ def test_gate_finds_what_the_single_checks_find_in_one_read(spark, data_dir, scr
     assert found == expected and len(found) >= 6
     plan = warehouse_gate(tables)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == len(tables)
+    counts = plan.split("HashAggregate(keys=[place")[1].split("output=")[0].split("functions=[")[1].splitlines()[0]
+    assert counts.count("count(") <= 3  # each fact row is a group of its own, so groups must stay small
