@@ -84,22 +84,22 @@ def export_csv(df: DataFrame, path: str, sort_cols: list[str], single_file: bool
     writes all rows, and ``path`` is a file; use it only for tables of bounded size.
     """
     spark = df.sparkSession
-    sort_keys = [f"_sort_{i}" for i in range(len(sort_cols))]
-    rows = df.select(F.lit(1).alias("_pos"),
-                     *[df[c].alias(k) for c, k in zip(sort_cols, sort_keys)],
-                     csv_line(df).alias("value"))
-    header = spark.createDataFrame([(header_line(df.columns),)], "value string").select(
-        F.lit(0).alias("_pos"),
-        *[F.lit(None).cast(df.schema[c].dataType).alias(k) for c, k in zip(sort_cols, sort_keys)],
-        "value")
-    ordered = header.unionByName(rows).orderBy(
-        "_pos", *[F.col(k).asc_nulls_first() for k in sort_keys]).select("value")
-    if not single_file:
-        ordered.write.mode("overwrite").option("lineSep", LINE_END).text(path)
-        return
     own = f"{path}.{new_run_id()}"  # a folder of this call
-    ordered.coalesce(1).write.option("lineSep", LINE_END).text(own)
-    _replace_file(spark, part_files(spark, own)[0], path)
+    # The sort reads its input twice, first to find the ranges of keys; so rows are computed once, into files.
+    places = [f"_{i}" for i in range(len(df.columns))]
+    df.toDF(*places).write.parquet(f"{own}/rows")
+    rows = spark.read.schema(df.toDF(*places).schema).parquet(f"{own}/rows")
+    header = spark.range(1).select(
+        F.lit(0).alias("_pos"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema])
+    ordered = header.unionByName(rows.select(F.lit(1).alias("_pos"), "*")).orderBy(
+        "_pos", *[F.col(places[df.columns.index(c)]).asc_nulls_first() for c in sort_cols])
+    lines = ordered.select(F.when(F.col("_pos") == 0, F.lit(header_line(df.columns)))
+                           .otherwise(csv_line(ordered.drop("_pos"))).alias("value"))
+    if single_file:
+        lines.coalesce(1).write.option("lineSep", LINE_END).text(f"{own}/file")
+        _replace_file(spark, part_files(spark, f"{own}/file")[0], path)
+    else:
+        lines.write.mode("overwrite").option("lineSep", LINE_END).text(path)
     fs, folder = _file_system(spark, own)
     fs.delete(folder, True)
 

@@ -67,6 +67,17 @@ def test_csv_export_in_parts_concatenates_to_one_file(spark, scratch):
     assert sorted(map(tuple, back)) == [(k, a, b, flag, amt) for k, a, b, flag, amt in expected]
 
 
+def test_csv_export_computes_its_rows_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def row(k):
+        computed.add(1)
+        return (k,)
+    df = spark.createDataFrame(spark.sparkContext.range(100, numSlices=4).map(row), "k long")
+    export_csv(df, f"{scratch}/once.csv", ["k"])
+    assert computed.value == 100 and os.listdir(scratch) == ["once.csv"]
+
+
 def test_json_staging_round_trip(spark, scratch):
     rows = [("x", dt.datetime(2022, 1, 2, 3, 4, 5, 123456), D("1.2300"), None),
             ("", None, None, 7), ("x", dt.datetime(2022, 1, 2, 3, 4, 5, 123456), D("1.2300"), None)]
