@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from starloom.functions import round_money, rounds_into
-from starloom.operators import effective_dated_join
+from starloom.operators import deal_by_key, default_member_lookup, effective_dated_join
 from starloom.plans.extracts import online_order_lines
 from sources import D, T0, snapshot
 
@@ -49,6 +49,31 @@ def test_adaptive_execution_splits_a_common_product(spark):
     assert "skew=true" in plan
 
 
+def test_rows_of_a_common_name_are_dealt_to_several_tasks(spark):
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    rows = spark.range(1000).select("id", F.when(F.col("id") % 10 > 0, "Vantage").alias("card"))
+    names = spark.createDataFrame([(0, "None"), (3, "Vantage")], "k int, name string")
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        out = default_member_lookup(rows, names, "card", "name", "k", "pk", spread_by="id")
+        found = out.withColumn("part", F.spark_partition_id()).groupBy("card", "pk").agg(
+            F.count("*").alias("n"), F.count_distinct("part").alias("parts"))
+        got = {r.card: (r.pk, r.n, r.parts > 1) for r in found.collect()}
+    finally:
+        for key in conf:
+            spark.conf.unset(key)
+    assert got == {"Vantage": (3, 900, True), None: (0, 100, True)}
+
+
+def test_large_tables_get_partitions_by_their_rows(spark):
+    rows = spark.range(4000).select("id", (F.col("id") % 500).alias("order"))
+    dealt = deal_by_key(rows, ["order"], most=100).withColumn("part", F.spark_partition_id())
+    parts = dealt.groupBy("order").agg(F.count_distinct("part").alias("n"), F.min("part").alias("part")).collect()
+    assert {r.n for r in parts} == {1} and len(parts) == 500 and len({r.part for r in parts}) > 30
+    assert deal_by_key(rows, ["order"]) is rows
+
+
 def test_values_next_to_a_tie_round_as_their_binary_value(spark):
     ties = [n / 1000 for n in range(5, 40000, 10)] + [9999999.995, 10000000.005, 123456789.125]
     values = [w for v in ties for w in (v, -v, math.nextafter(v, 0), math.nextafter(v, math.inf))]
