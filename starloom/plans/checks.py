@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.money import fits_decimal, fits_short
 from starloom.functions.text import null_or_blank
+from starloom.operators.partitions import deal_by_key
 from starloom.schemas import (
     FACT_FOREIGN_KEYS, SOURCE_KEYS, STRING_LENGTHS, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS,
     WAREHOUSE_TABLES, required_columns,
@@ -169,7 +170,10 @@ def foreign_key_orphans(
 #: The fact columns that use the keys of each dimension.
 KEY_USES = {dim: [fk for fk, (used, _) in FACT_FOREIGN_KEYS.items() if used == dim]
             for dim, _ in FACT_FOREIGN_KEYS.values()}
+FACT = "fact_online_sales"
 GATE_TABLES = list(WAREHOUSE_KEYS)
+#: The number under which the gate counts all fact rows that have a key of their own.
+SOUND_FACT_ROWS = len(GATE_TABLES) + 1
 
 
 def _place(table: str, gap: bool = False) -> int:
@@ -183,15 +187,23 @@ def _gate_entries(df: DataFrame, table: str) -> DataFrame:
     required columns they leave NULL.
 
     ``use`` is 0 for what a table says of itself, and otherwise tells which of the dimension's ``KEY_USES`` it is.
+    The fact's rows are compared by key here, in partitions that don't grow with it, so that
+    only repeated and NULL keys make groups of their own later.
     """
     key = WAREHOUSE_KEYS[table]
-    used = FACT_FOREIGN_KEYS if table == "fact_online_sales" else {}
+    used = FACT_FOREIGN_KEYS if table == FACT else {}
 
     def entry(place: int, use: int, number: Column | None = None, text: Column | None = None) -> Column:
         return F.struct(F.lit(place).alias("place"), F.lit(use).alias("use"),
                         (F.lit(None) if number is None else number).cast("long").alias("number"),
                         (F.lit(None) if text is None else text).cast("string").alias("text"))
     own = entry(_place(table), 0, F.col(key[-1]), F.col(key[0]) if len(key) > 1 else F.lit(""))
+    if table == FACT:
+        needed = dict.fromkeys([*key, *used, *required_columns(table)])
+        df = deal_by_key(df.select(*needed), key).withColumn(
+            "_holders", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+        own = F.when((F.col("_holders") > 1) | any_null(key), own).otherwise(
+            entry(SOUND_FACT_ROWS, 0, F.lit(0), F.lit("")))
     entries = [F.when(F.col(fk).isNotNull(),
                       entry(_place(dim), KEY_USES[dim].index(fk) + 1, F.col(fk), F.lit("")))
                for fk, (dim, _) in used.items()]
@@ -209,8 +221,8 @@ def warehouse_gate(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Each table is read once. Its rows turn into small entries that are counted by table
     and value; a dimension's keys and the fact's uses of them meet in the same group, so no join
-    is needed, and counting starts before the shuffle. Most groups are keys of single fact rows, so
-    a group holds numbers in place of names and no more counts than a dimension has uses.
+    is needed, and counting starts before the shuffle. Groups are as many as the dimensions' keys; each
+    holds numbers in place of names and no more counts than a dimension has uses.
     """
     spark = next(iter(tables.values())).sparkSession
     entries = _union([_gate_entries(df, t) for t, df in tables.items()])
@@ -223,10 +235,10 @@ def warehouse_gate(tables: Mapping[str, DataFrame]) -> DataFrame:
         return F.when(applies, F.struct(
             table.alias("table_name"), (F.lit(name) if isinstance(name, str) else name).alias("problem"),
             violations.cast("long").alias("violations")))
-    own = F.element_at(F.array(*map(F.lit, GATE_TABLES)), F.abs("place"))
-    fact, one, gap = F.lit("fact_online_sales"), F.lit(1), F.col("place") < 0
+    own = F.element_at(F.array(*map(F.lit, [*GATE_TABLES, FACT])), F.abs("place"))
+    fact, one, gap = F.lit(FACT), F.lit(1), F.col("place") < 0
     has_key = ~gap & (F.col("held") > 0)
-    bad_key = (F.col("held") > 1) | any_null(("number", "text"))
+    bad_key = (F.col("place") != SOUND_FACT_ROWS) & ((F.col("held") > 1) | any_null(("number", "text")))
     found = values.select(F.explode(F.array(
         problem(gap, own, F.concat(F.lit("required "), "text"), F.col("held")),
         problem(has_key, own, "rows", F.col("held")),

@@ -5,11 +5,13 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from starloom.plans.checks import (
-    check_domains, check_primary_key, check_required_columns, foreign_key_orphans,
+    _gate_entries, check_domains, check_primary_key, check_required_columns, foreign_key_orphans,
     key_cardinality, warehouse_gate,
 )
 from starloom.plans.warehouse import build_warehouse
-from starloom.schemas import SOURCE_KEYS, WAREHOUSE_KEYS, WAREHOUSE_TABLES
+from starloom.schemas import (
+    FACT_FOREIGN_KEYS, SOURCE_KEYS, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES,
+)
 from starloom.sources.tables import SourceTables
 
 
@@ -101,3 +103,13 @@ def test_gate_finds_what_the_single_checks_find_in_one_read(spark, data_dir, scr
     assert plan.count("FileScan") == len(tables)
     counts = plan.split("HashAggregate(keys=[place")[1].split("output=")[0].split("functions=[")[1].splitlines()[0]
     assert counts.count("count(") <= 3  # each fact row is a group of its own, so groups must stay small
+
+
+def test_sound_fact_rows_make_no_groups_of_their_own(spark):
+    fact = spark.range(300).select(*[
+        (F.concat(F.lit("SO"), F.col("id").cast("string")) if f.name == "order_key" else F.lit(1)).cast(
+            f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMAS["fact_online_sales"]])
+    entries = _gate_entries(fact.unionByName(fact.limit(1)), "fact_online_sales")
+    groups = entries.where("use = 0").groupBy("place", "number", "text").count().collect()
+    assert sorted(r["count"] for r in groups) == [2, 299]
+    assert entries.where("use > 0").count() == 301 * len(FACT_FOREIGN_KEYS)
