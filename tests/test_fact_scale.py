@@ -66,8 +66,9 @@ def test_rows_of_a_common_name_are_dealt_to_several_tasks(spark):
     assert got == {"Vantage": (3, 900, True), None: (0, 100, True)}
 
 
-def test_large_tables_get_partitions_by_their_rows(spark):
-    rows = spark.range(4000).select("id", (F.col("id") % 500).alias("order"))
+def test_large_tables_get_partitions_by_their_rows(spark, scratch):
+    spark.range(4000).select("id", (F.col("id") % 500).alias("order")).write.parquet(f"{scratch}/a b/run=1")
+    rows = spark.read.parquet(f"{scratch}/a b/run=1")
     dealt = deal_by_key(rows, ["order"], most=100).withColumn("part", F.spark_partition_id())
     parts = dealt.groupBy("order").agg(F.count_distinct("part").alias("n"), F.min("part").alias("part")).collect()
     assert {r.n for r in parts} == {1} and len(parts) == 500 and len({r.part for r in parts}) > 30
